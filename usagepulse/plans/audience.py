@@ -20,7 +20,7 @@ from usagepulse.plans.common import (as_micros, events, micros_literal, resolve_
 
 # The labelled event view that the reference SQL below is written against:
 # names of the event's project, workbook and view, '' when missing.
-LABELED_EVENTS_SQL = """
+EVENT_LABELS_SQL = """
     SELECT e.id, e.created_at, e.hist_actor_user_id AS actor,
            coalesce(p.name, '') AS project, coalesce(w.name, '') AS workbook,
            coalesce(v.name, '') AS view
@@ -48,21 +48,21 @@ GROUP BY c.period
 """
 
 USERS_COUNT_SQL = f"""
-WITH c AS ({CUTOFFS_SQL}), ev AS ({LABELED_EVENTS_SQL})
+WITH c AS ({CUTOFFS_SQL}), ev AS ({EVENT_LABELS_SQL})
 SELECT c.period, ev.project, ev.workbook, ev.view, count(DISTINCT ev.actor) AS value
 FROM ev JOIN c ON ev.created_at >= c.cutoff
 GROUP BY c.period, ev.project, ev.workbook, ev.view
 """
 
 PROJECT_USERS_COUNT_SQL = f"""
-WITH c AS ({CUTOFFS_SQL}), ev AS ({LABELED_EVENTS_SQL})
+WITH c AS ({CUTOFFS_SQL}), ev AS ({EVENT_LABELS_SQL})
 SELECT c.period, ev.project, count(DISTINCT ev.actor) AS value
 FROM ev JOIN c ON ev.created_at >= c.cutoff
 GROUP BY c.period, ev.project
 """
 
 PERIOD_HITS_SQL = f"""
-WITH c AS ({CUTOFFS_SQL}), ev AS ({LABELED_EVENTS_SQL})
+WITH c AS ({CUTOFFS_SQL}), ev AS ({EVENT_LABELS_SQL})
 SELECT c.period, ev.project, ev.workbook, ev.view, count(DISTINCT ev.id) AS value
 FROM ev JOIN c ON ev.created_at >= c.cutoff
 GROUP BY c.period, ev.project, ev.workbook, ev.view
@@ -84,7 +84,7 @@ FROM b GROUP BY period, period_start
 """
 
 VIEW_USERS_HISTORY_SQL = f"""
-WITH src AS ({LABELED_EVENTS_SQL} WHERE e.created_at IS NOT NULL),
+WITH src AS ({EVENT_LABELS_SQL} WHERE e.created_at IS NOT NULL),
      b AS ({_BUCKETS_SQL})
 SELECT period, period_start, project, workbook, view, count(DISTINCT actor) AS value
 FROM b GROUP BY period, period_start, project, workbook, view
