@@ -51,3 +51,30 @@ def time_range(df: DataFrame, column: str) -> tuple[int | None, int | None]:
     row = df.agg(F.min(F.unix_micros(F.col(column))).alias("lo"),
                  F.max(F.unix_micros(F.col(column))).alias("hi")).first()
     return row["lo"], row["hi"]
+
+
+def histogram_sql(obs_sql: str, bounds, keys: str = "") -> str:
+    """Reference SQL of cumulative histograms over ``obs(d_us[, keys])``.
+
+    Without keys the result has one row per bound even when ``obs`` is
+    empty; with keys only groups that have observations appear.
+    """
+    les = [f"{float(b)}::DOUBLE" for b in bounds] + ["'inf'::DOUBLE"]
+    group = f"{keys}, " if keys else ""
+    if keys:
+        return f"""
+WITH obs AS ({obs_sql}),
+     b AS (SELECT unnest([{', '.join(les)}]) AS le)
+SELECT {group}b.le, count(*) FILTER (WHERE obs.d_us / 1e6 <= b.le) AS bucket_count,
+       count(*) AS obs_count, sum(obs.d_us) / 1e6 AS obs_sum
+FROM obs, b
+GROUP BY {group}b.le
+"""
+    return f"""
+WITH obs AS ({obs_sql}),
+     b AS (SELECT unnest([{', '.join(les)}]) AS le)
+SELECT b.le, count(obs.d_us) FILTER (WHERE obs.d_us / 1e6 <= b.le) AS bucket_count,
+       count(obs.d_us) AS obs_count, coalesce(sum(obs.d_us), 0) / 1e6 AS obs_sum
+FROM b LEFT JOIN obs ON TRUE
+GROUP BY b.le
+"""

@@ -10,7 +10,8 @@ from usagepulse.operators import sessions as S
 from usagepulse.operators.histogram import (SESSION_DURATION_BOUNDS, histogram_rows,
                                             histogram_wide)
 from usagepulse.operators.segments import session_segments as split_segments
-from usagepulse.plans.common import as_micros, micros_literal, requests, table
+from usagepulse.plans.common import (as_micros, histogram_sql, micros_literal, requests,
+                                     table)
 
 SESSION_BOUNDS_SQL = """
 SELECT vizql_session, min(created_at) AS first_created_at, max(created_at) AS last_created_at,
@@ -45,20 +46,6 @@ FROM s, c WHERE end_at IS NOT NULL AND epoch_us(clock) - epoch_us(end_at) >= 360
 """
 
 
-def _hist_sql(obs_sql: str, keys: str = "") -> str:
-    """Cumulative session-duration buckets over ``obs(d_us[, keys])``."""
-    bounds = [f"{float(b)}::DOUBLE" for b in SESSION_DURATION_BOUNDS] + ["'inf'::DOUBLE"]
-    group = f"{keys}, " if keys else ""
-    return f"""
-WITH obs AS ({obs_sql}),
-     b AS (SELECT unnest([{', '.join(bounds)}]) AS le)
-SELECT {group}b.le, count(*) FILTER (WHERE obs.d_us / 1e6 <= b.le) AS bucket_count,
-       count(obs.d_us) AS obs_count, coalesce(sum(obs.d_us), 0) / 1e6 AS obs_sum
-FROM b {"JOIN" if keys else "LEFT JOIN"} obs ON TRUE
-GROUP BY {group}b.le
-"""
-
-
 _IDLE_OBS = """
     SELECT epoch_us(end_at) - epoch_us(start_at) AS d_us, CAST(end_at AS DATE) AS day, end_at
     FROM (SELECT vizql_session, min(created_at) AS start_at, max(completed_at) AS end_at
@@ -67,8 +54,8 @@ _IDLE_OBS = """
     WHERE end_at IS NOT NULL AND epoch_us(clock) - epoch_us(end_at) >= 3600000000
 """
 
-SESSION_DURATION_SECONDS_SQL = _hist_sql(_IDLE_OBS)
-SESSION_DURATION_BY_DAY_SQL = _hist_sql(_IDLE_OBS, "obs.day")
+SESSION_DURATION_SECONDS_SQL = histogram_sql(_IDLE_OBS, SESSION_DURATION_BOUNDS)
+SESSION_DURATION_BY_DAY_SQL = histogram_sql(_IDLE_OBS, SESSION_DURATION_BOUNDS, "obs.day")
 
 
 def session_bounds(spark: SparkSession, root: str) -> DataFrame:
