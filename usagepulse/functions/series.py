@@ -21,16 +21,13 @@ def escape_label_value(value: Column) -> Column:
 
 
 def label_map(labels: dict[str, Column]) -> Column:
-    """A ``map<string,string>`` of the labels; an empty map when there are none.
-
-    A NULL label value leaves that label out of the map.
-    """
+    """A ``map<string,string>`` of the labels; an empty map when there are none."""
     if not labels:
         return F.create_map().cast("map<string,string>")
-    pairs = F.array(*[F.struct(F.lit(name).alias("key"), value.cast("string").alias("value"))
-                      for name, value in labels.items()])
-    kept = F.filter(pairs, lambda p: p["value"].isNotNull())
-    return F.map_from_entries(kept)
+    entries = []
+    for name, value in labels.items():
+        entries += [F.lit(name), value.cast("string")]
+    return F.create_map(*entries)
 
 
 def series_from_map(metric: Column, labels: Column, last_name: str | None = None) -> Column:
@@ -54,5 +51,16 @@ def series_from_map(metric: Column, labels: Column, last_name: str | None = None
 
 
 def series_key(metric: Column, labels: dict[str, Column]) -> Column:
-    """Series key from a metric column and named label columns."""
-    return series_from_map(metric, label_map(labels))
+    """Series key from a metric column and named label columns.
+
+    The label names are known here, so they are sorted once in Python and
+    the key is a flat ``concat_ws``; a NULL label is left out.
+    """
+    if not labels:
+        return metric
+    pairs = [F.when(labels[name].isNotNull(), F.concat(
+        F.lit(f'{name}="'), escape_label_value(labels[name].cast("string")), F.lit('"')))
+        for name in sorted(labels)]
+    body = F.concat_ws(",", *pairs)
+    return F.when(body == F.lit(""), metric).otherwise(
+        F.concat(metric, F.lit("{"), body, F.lit("}")))

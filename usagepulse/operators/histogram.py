@@ -100,11 +100,12 @@ def quantiles_from_buckets(wide: DataFrame, group_cols: Sequence[str], bounds: S
     rows = []
     for q in fractions:
         rank = F.lit(float(q)) * F.col("obs_count").cast("double")
-        first = F.element_at(F.filter(idx, lambda i: F.element_at(counts, i) >= rank), 1)
-        below = F.when(first == 1, F.lit(0)).otherwise(F.element_at(counts, first - 1))
-        at = F.element_at(counts, first)
-        a = F.element_at(lowers, first)
-        b = F.element_at(uppers, first)
+        first = F.try_element_at(F.filter(idx, lambda i: F.element_at(counts, i) >= rank),
+                                 F.lit(1))
+        below = F.when(first == 1, F.lit(0)).otherwise(F.try_element_at(counts, first - 1))
+        at = F.try_element_at(counts, first)
+        a = F.try_element_at(lowers, first)
+        b = F.try_element_at(uppers, first)
         value = a + (b - a) * (rank - below) / (at - below).cast("double")
         rows.append(F.struct(F.lit(float(q)).alias("q"),
                              F.when(first.isNull(), F.lit(finite[-1])).otherwise(value)

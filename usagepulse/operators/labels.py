@@ -34,12 +34,13 @@ def attach_names(df: DataFrame, dims: dict[str, tuple[str, DataFrame]],
     out = df
     for label, (id_col, dim) in dims.items():
         names = dim.select(F.col("id").alias(f"_{label}_id"), F.col("name").alias(f"_{label}_name"))
-        out = out.join(names, out[id_col] == names[f"_{label}_id"], "left")
-        out = out.withColumn(label, F.coalesce(F.col(f"_{label}_name"), F.lit("")))
-        out = out.drop(f"_{label}_id", f"_{label}_name")
-    if not keep_ids:
-        out = out.drop(*[id_col for id_col, _ in dims.values()])
-    return out
+        out = out.join(names, F.col(id_col) == F.col(f"_{label}_id"), "left")
+    ids = {id_col for id_col, _ in dims.values()}
+    joined = {f"_{label}_{part}" for label in dims for part in ("id", "name")}
+    kept = [c for c in df.columns if keep_ids or c not in ids]
+    return out.select(*[F.col(c) for c in kept if c not in joined],
+                      *[F.coalesce(F.col(f"_{label}_name"), F.lit("")).alias(label)
+                        for label in dims])
 
 
 def hist_dims(projects: DataFrame, workbooks: DataFrame | None = None,
