@@ -236,8 +236,9 @@ def response_time_since(spark: SparkSession, root: str, since=None, until=None)
                                window=(micros_literal(lo), micros_literal(hi)))
 
 
-ORDER = [F.asc_nulls_last("created_at"), F.asc_nulls_last("request_id"),
-         F.asc_nulls_last("user_id"), F.asc_nulls_last("view_id")]
+def _start_order() -> list:
+    """Request start order of the observations: start time, request, user, view."""
+    return [F.asc_nulls_last(c) for c in ("created_at", "request_id", "user_id", "view_id")]
 
 
 def _view_load_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -247,12 +248,12 @@ def _view_load_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def view_load_durations(spark: SparkSession, root: str) -> DataFrame:
     """The per-row observations behind the latency histogram, in request start order."""
-    return _view_load_rows(spark, root).orderBy(*ORDER)
+    return _view_load_rows(spark, root).orderBy(*_start_order())
 
 
 def view_load_tail(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
     """The view-load observations left after skipping the first ``n`` in start order."""
-    return drop_first(_view_load_rows(spark, root), ORDER, n)
+    return drop_first(_view_load_rows(spark, root), _start_order(), n)
 
 
 def approx_response_time_percentiles(spark: SparkSession, root: str,
