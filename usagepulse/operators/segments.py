@@ -1,97 +1,123 @@
 """Split sessions into visits at idle gaps.
 
-Within a session, requests are taken in ``created_at`` (then id) order.  A
-request opens a new visit when it starts at least ``idle`` after the newest
-completion seen so far in the current visit; while the visit has no
-completion every request joins it.
-
-The rule carries a running maximum that resets at each visit, which is not a
-plain window function.  The plan therefore:
-
-1. finds, with ordinary window functions, the *sure* boundaries: a request
-   whose predecessor completed and which starts at least ``idle`` after the
-   newest completion of every earlier request of the session.  The visit
-   rule must split there, so the pieces between sure boundaries are
-   independent;
-2. runs the exact sequential rule per piece with ``applyInPandas``.
-
-Window partitions spill to disk, so a very long session is safe; the pandas
-step holds one piece (usually one visit) at a time.
+Within a session, requests are taken once each in ``created_at`` (then id)
+order.  A request opens a new visit when it starts at least ``idle`` after
+the newest completion seen so far in the current visit; while the visit has
+no completion every request joins it.
+
+The rule looks like a running maximum that resets at each visit, but it can
+be stated with the plain running maximum ``cmax`` over *all* earlier
+requests of the session: every completion of an earlier visit lies at least
+``idle`` before the current visit's first start, so it never decides a
+comparison.  With ``C(r) = start(r) >= cmax(r) + idle``::
+
+    boundary(r) = C(r) and (previous request completed or not C(previous))
+
+(after a request without completion, only the first request that satisfies
+``C`` opens the visit; later ones share its ``cmax`` and join it).
+
+Both the running maximum and the lags are prefix computations, so a session
+need not sit in one task.  Requests are cut into chunks of ``chunk_seconds``
+of start time; windows run per (session, chunk), and a small per-chunk
+summary carries the maximum, the last request and the visit count across
+chunk borders.  A session holding a large share of the log is spread over
+as many tasks as it has chunks.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from usagepulse.functions.durations import micros_between, to_seconds
 from usagepulse.operators.sessions import SESSION, clock_value, with_session
 
-_PIECE_SCHEMA = StructType([
-    StructField(SESSION, StringType()), StructField("start_us", LongType()),
-    StructField("end_us", LongType()), StructField("request_count", LongType())])
-
-
-def _split_piece(idle_us: int):
-    def split(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["created_us", "id"], kind="mergesort")
-        created = pdf["created_us"].to_numpy(dtype=np.int64)
-        completed = pdf["completed_us"].to_numpy(dtype="float64", na_value=np.nan)
-        has_end = ~np.isnan(completed)
-        done = np.where(has_end, completed, 0).astype(np.int64)
-        visit = np.empty(len(pdf), dtype=np.int64)
-        current, newest = 0, None
-        for i in range(len(pdf)):
-            if newest is not None and created[i] >= newest + idle_us:
-                current += 1
-                newest = None
-            visit[i] = current
-            if has_end[i]:
-                newest = done[i] if newest is None else max(newest, done[i])
-        frame = pd.DataFrame({"visit": visit, "created_us": created,
-                              "completed_us": pd.array(np.where(has_end, done, 0), dtype="Int64")})
-        frame.loc[~has_end, "completed_us"] = pd.NA
-        out = frame.groupby("visit", sort=True).agg(
-            start_us=("created_us", "min"), end_us=("completed_us", "max"),
-            request_count=("created_us", "size")).reset_index(drop=True)
-        out.insert(0, SESSION, pdf[SESSION].iloc[0])
-        out["end_us"] = out["end_us"].astype("Int64")
-        out["request_count"] = out["request_count"].astype("int64")
-        return out
-    return split
-
-
-def session_segments(requests: DataFrame, idle_seconds: int = 3600) -> DataFrame:
-    """Visits per session with start, end, size, duration and a closed flag.
+_KEYS = (SESSION, "_chunk")
 
-    ``closed`` is true when the log's clock (newest completion of any
-    request) is at least ``idle_seconds`` past the visit's end.
-    """
+
+def _starts_after(start: Column, newest: Column, idle_us: int) -> Column:
+    """``C``: a newest completion exists and ``start`` is at least ``idle`` after it."""
+    return F.coalesce(start >= newest + F.lit(idle_us), F.lit(False))
+
+
+def mark_visit_starts(requests: DataFrame, idle_seconds: int = 3600,
+                      chunk_seconds: int = 3600) -> DataFrame:
+    """Distinct session requests with ``visit``: the visit's number in its session."""
     idle_us = idle_seconds * 1_000_000
     reqs = (with_session(requests)
             .select(SESSION, "id", F.unix_micros("created_at").alias("created_us"),
                     F.unix_micros("completed_at").alias("completed_us"))
-            .where(F.col("created_us").isNotNull())
-            .dropDuplicates([SESSION, "id"]))
-    order = Window.partitionBy(SESSION).orderBy("created_us", "id")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    marked = reqs.select(
+            .dropDuplicates([SESSION, "id"])
+            .withColumn("_chunk", F.floor(F.col("created_us") / F.lit(chunk_seconds * 1_000_000))))
+    in_chunk = Window.partitionBy(*_KEYS).orderBy("created_us", "id")
+    local = reqs.select(
         "*",
-        (F.lag("completed_us").over(order).isNotNull() &
-         (F.col("created_us") >= F.max("completed_us").over(before) + F.lit(idle_us)))
-        .cast("int").alias("_sure"))
-    pieces = marked.withColumn("_piece", F.sum("_sure").over(
-        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    visits = (pieces.groupBy(SESSION, "_piece")
-              .applyInPandas(_split_piece(idle_us), schema=_PIECE_SCHEMA))
-    clock = clock_value(requests)
+        F.max("completed_us").over(in_chunk.rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_max_before"),
+        F.max("completed_us").over(in_chunk.rowsBetween(Window.unboundedPreceding, -2))
+        .alias("_max_before_prev"),
+        F.lag("completed_us").over(in_chunk).alias("_prev_completed"),
+        F.lag("created_us").over(in_chunk).alias("_prev_created"),
+        (F.row_number().over(in_chunk) == 1).alias("_first"))
+
+    # Carry into each chunk: the newest completion of earlier chunks and the
+    # last request of the previous chunk (its completion and its C).
+    by_chunk = Window.partitionBy(SESSION).orderBy("_chunk")
+    summary = local.groupBy(*_KEYS).agg(
+        F.max("completed_us").alias("_chunk_max"),
+        F.max_by(F.struct("created_us", "completed_us", "_max_before"),
+                 F.struct("created_us", "id")).alias("_last"))
+    carried = summary.select(
+        *_KEYS, F.max("_chunk_max").over(
+            by_chunk.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
+        F.lag("_last").over(by_chunk).alias("_prev_last"))
+    carried = carried.select(
+        *_KEYS, "_carry",
+        F.col("_prev_last.completed_us").alias("_carry_prev_completed"),
+        _starts_after(F.col("_prev_last.created_us"),
+                      F.greatest(F.lag("_carry").over(by_chunk),
+                                 F.col("_prev_last._max_before")), idle_us)
+        .alias("_carry_prev_c"))
+
+    joined = local.join(carried, list(_KEYS))
+    newest = F.greatest(F.col("_carry"), F.col("_max_before"))
+    prev_completed = F.when(F.col("_first"), F.col("_carry_prev_completed")).otherwise(
+        F.col("_prev_completed"))
+    prev_c = F.when(F.col("_first"), F.col("_carry_prev_c")).otherwise(
+        _starts_after(F.col("_prev_created"),
+                      F.greatest(F.col("_carry"), F.col("_max_before_prev")), idle_us))
+    boundary = (_starts_after(F.col("created_us"), newest, idle_us)
+                & (prev_completed.isNotNull() | ~F.coalesce(prev_c, F.lit(False))))
+    marked = joined.select(*_KEYS, "id", "created_us", "completed_us",
+                           boundary.cast("int").alias("_boundary"))
+
+    # Visit number: boundaries in earlier chunks plus the running count here.
+    counts = marked.groupBy(*_KEYS).agg(F.sum("_boundary").alias("_n"))
+    before = counts.select(*_KEYS, F.coalesce(F.sum("_n").over(
+        by_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
+    return marked.join(before, list(_KEYS)).select(
+        SESSION, "id", "created_us", "completed_us",
+        (F.col("_before") + F.sum("_boundary").over(
+            in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .alias("visit"))
+
+
+def session_segments(requests: DataFrame, idle_seconds: int = 3600,
+                     chunk_seconds: int = 3600) -> DataFrame:
+    """Visits per session with start, end, size, duration and a closed flag.
+
+    ``closed`` is true when the log's clock (newest completion of any
+    request) is at least ``idle_seconds`` past the visit's end.
+    """
+    idle_us = idle_seconds * 1_000_000
+    visits = mark_visit_starts(requests, idle_seconds, chunk_seconds).groupBy(SESSION, "visit").agg(
+        F.min("created_us").alias("start_us"), F.max("completed_us").alias("end_us"),
+        F.count("*").alias("request_count"))
     start = F.timestamp_micros(F.col("start_us"))
     end = F.timestamp_micros(F.col("end_us"))
     return visits.select(
         SESSION, start.alias("segment_start"), end.alias("segment_end"),
         F.col("request_count"),
         to_seconds(micros_between(start, end)).alias("duration_seconds"),
-        F.coalesce(micros_between(end, clock) >= F.lit(idle_us), F.lit(False)).alias("closed"))
+        F.coalesce(micros_between(end, clock_value(requests)) >= F.lit(idle_us), F.lit(False))
+        .alias("closed"))
