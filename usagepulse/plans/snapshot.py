@@ -40,12 +40,18 @@ def _catalog(spark: SparkSession, root: str) -> DataFrame:
                              table(spark, root, "content_workbooks"))
 
 
-def snapshot_samples(spark: SparkSession, root: str, as_of_us: int, prefix: str = ""
-                     ) -> DataFrame:
-    """Every metric of one poll at ``as_of_us``, as samples."""
+def snapshot_samples(spark: SparkSession, root: str, as_of_us: int, prefix: str = "",
+                     dims_root: str | None = None) -> DataFrame:
+    """Every metric of one poll at ``as_of_us``, as samples.
+
+    The two logs are read from ``root`` and the dimensions from
+    ``dims_root`` (by default the same folder).
+    """
     ts = micros_literal(as_of_us)
     cutoffs = period_cutoffs(as_of_us)
-    ev, reqs, dims = events(spark, root), requests(spark, root), _dims(spark, root)
+    ev, reqs = events(spark, root), requests(spark, root)
+    dims_root = dims_root or root
+    dims = _dims(spark, dims_root)
     server_users = audience.users_so_far(ev, cutoffs)
     users = audience.users_so_far(ev, cutoffs, dims)
     hits = traffic.hits_by_labels(ev, dims)
@@ -54,7 +60,8 @@ def snapshot_samples(spark: SparkSession, root: str, as_of_us: int, prefix: str
     server_hits = hits.agg(F.coalesce(F.sum("value"), F.lit(0)).alias("value"))
     sessions_total = traffic.session_requests(reqs)
     latency = histogram_rows(
-        R.response_time_wide(reqs, table(spark, root, "server_users"), _catalog(spark, root)),
+        R.response_time_wide(reqs, table(spark, dims_root, "server_users"),
+                             _catalog(spark, dims_root)),
         LABELS, RESPONSE_TIME_BOUNDS)
     idle = S.idle_sessions(reqs)
     durations = histogram_rows(histogram_wide(idle, [], F.col("duration_us"),
@@ -98,7 +105,7 @@ def exposition_lines(spark: SparkSession, root: str, as_of=None, prefix: str = "
     write_snapshot(snapshot_samples(spark, root, as_of_us, prefix), f"{folder}/samples")
     lines = render_lines(read_snapshots(spark, f"{folder}/samples"), prefix)
     write_exposition(lines, f"{folder}/exposition")
-    return spark.read.text(f"{folder}/exposition") if False else lines
+    return lines
 
 
 def write_snapshot_table(spark: SparkSession, root: str, as_ofs: Sequence | None = None,
