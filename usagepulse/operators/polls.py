@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from usagepulse.functions.periods import PERIODS, period_start, timestamp_literal
 from usagepulse.functions.search import index_of_first_at_or_after
-from usagepulse.functions.series import series_key
+from usagepulse.functions.series import label_map, series_key
 from usagepulse.operators.audience import ACTOR
 from usagepulse.operators.labels import attach_names
 
@@ -115,10 +115,10 @@ def gauge_state(events: DataFrame, dims: dict[str, tuple[str, DataFrame]],
         F.count(ACTOR).alias("users"))
     latest = per_bucket.groupBy("period", *labels).agg(
         F.max_by(F.struct("users", "t_b"), "t_b").alias("_s"))
-    series = series_key(F.lit(metric), {"period": F.col("period"),
-                                        **{label: F.col(label) for label in labels}})
+    named_labels = {"period": F.col("period"), **{label: F.col(label) for label in labels}}
     labelled = latest.select(
-        F.lit(metric).alias("metric"), series.alias("series"),
+        F.lit(metric).alias("metric"), label_map(named_labels).alias("labels"),
+        series_key(F.lit(metric), named_labels).alias("series"),
         F.col("_s.users").cast("double").alias("value"), F.col("_s.t_b").alias("last_seen"),
         (F.col("_s.t_b") < tn).alias("is_stale"))
 
@@ -132,7 +132,7 @@ def gauge_state(events: DataFrame, dims: dict[str, tuple[str, DataFrame]],
     server_rows = server.select(F.inline(F.array(*[
         F.struct(F.lit(p).alias("period"), F.col(p).alias("value")) for p in PERIODS])))
     server_out = server_rows.select(
-        F.lit(server_metric).alias("metric"),
+        F.lit(server_metric).alias("metric"), label_map({"period": F.col("period")}).alias("labels"),
         series_key(F.lit(server_metric), {"period": F.col("period")}).alias("series"),
         F.col("value").cast("double").alias("value"), tn.alias("last_seen"),
         F.lit(False).alias("is_stale"))
@@ -143,12 +143,13 @@ def cumulative_totals(increments: DataFrame, polls: Sequence[int]) -> DataFrame:
     """Totals per series at each poll where the series grew.
 
     ``increments`` has ``metric, series, poll, n``: how many rows first count
-    at poll index ``poll``.
+    at poll index ``poll``; a ``labels`` column is carried along.
     """
     order = Window.partitionBy("series").orderBy("poll").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
+    carried = ["labels"] if "labels" in increments.columns else []
     return increments.select(
-        "metric", "series", poll_time(F.col("poll"), polls).alias("snapshot_ts"),
+        "metric", *carried, "series", poll_time(F.col("poll"), polls).alias("snapshot_ts"),
         F.sum("n").over(order).cast("double").alias("total"))
 
 

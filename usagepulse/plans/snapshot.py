@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagepulse.functions.periods import PERIODS, period_cutoffs
-from usagepulse.functions.series import series_key
+from usagepulse.functions.series import label_map, series_key
 from usagepulse.operators import audience, polls as P, requests as R, samples as SM
 from usagepulse.operators import sessions as S, traffic
 from usagepulse.operators.histogram import (RESPONSE_TIME_BOUNDS, SESSION_DURATION_BOUNDS,
@@ -173,7 +173,8 @@ def gauge_latest(spark: SparkSession, root: str, polls: Sequence[int] | None = N
                  ) -> DataFrame:
     """Last published value of every users gauge series over the polls, and staleness."""
     polls = list(polls) if polls is not None else default_polls(spark, root)
-    return P.gauge_state(events(spark, root), _dims(spark, root), polls)
+    return P.gauge_state(events(spark, root), _dims(spark, root), polls).select(
+        "metric", "series", "value", "last_seen", "is_stale")
 
 
 def _counter_increments(spark: SparkSession, root: str, polls: Sequence[int]) -> DataFrame:
@@ -181,19 +182,20 @@ def _counter_increments(spark: SparkSession, root: str, polls: Sequence[int]) ->
     ev = (events(spark, root).where(F.col("created_at") <= tn)
           .withColumn("poll", P.poll_index(F.col("created_at"), polls)))
     per_label = traffic.hits_by_labels(ev, _dims(spark, root), {"poll": F.col("poll")})
+    named = {label: F.col(label) for label in LABELS}
     hits = per_label.select(F.lit("hits_total").alias("metric"),
-                            series_key(F.lit("hits_total"),
-                                       {label: F.col(label) for label in LABELS}).alias("series"),
+                            label_map(named).alias("labels"),
+                            series_key(F.lit("hits_total"), named).alias("series"),
                             "poll", F.col("value").alias("n"))
     server = per_label.groupBy("poll").agg(F.sum("value").alias("n")).select(
-        F.lit("server_hits_total").alias("metric"), F.lit("server_hits_total").alias("series"),
-        "poll", "n")
+        F.lit("server_hits_total").alias("metric"), label_map({}).alias("labels"),
+        F.lit("server_hits_total").alias("series"), "poll", "n")
     reqs = (requests(spark, root).where(F.col("vizql_session").isNotNull() &
                                         (F.col("created_at") <= tn))
             .select("id", "created_at").dropDuplicates(["id"]))
     sessions = reqs.groupBy(P.poll_index(F.col("created_at"), polls).alias("poll")).agg(
         F.count("*").alias("n")).select(
-        F.lit("server_sessions_total").alias("metric"),
+        F.lit("server_sessions_total").alias("metric"), label_map({}).alias("labels"),
         F.lit("server_sessions_total").alias("series"), "poll", "n")
     return hits.unionByName(server).unionByName(sessions)
 
@@ -255,14 +257,15 @@ def metrics_poll_replay(spark: SparkSession, root: str, polls: Sequence[int] | N
     gauges = P.gauge_state(events(spark, root), _dims(spark, root), polls)
     gauge_samples = gauges.select(
         F.concat(F.lit(prefix), F.col("metric")).alias("metric"), F.lit("gauge").alias("kind"),
-        F.lit(None).cast("map<string,string>").alias("labels"),
+        "labels",
         F.concat(F.lit(prefix), F.col("series")).alias("series"), "value",
         ts.alias("snapshot_ts"))
     totals = P.cumulative_totals(_counter_increments(spark, root, polls), polls)
-    final_totals = totals.groupBy("metric", "series").agg(F.max("total").alias("value"))
+    final_totals = totals.groupBy("metric", "series").agg(
+        F.max("total").alias("value"), F.any_value("labels").alias("labels"))
     counter_samples = final_totals.select(
         F.concat(F.lit(prefix), F.col("metric")).alias("metric"), F.lit("counter").alias("kind"),
-        F.lit(None).cast("map<string,string>").alias("labels"),
+        "labels",
         F.concat(F.lit(prefix), F.col("series")).alias("series"), "value",
         ts.alias("snapshot_ts"))
     latency = histogram_rows(
