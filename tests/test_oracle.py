@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same
-from usagepulse.plans import audience, latency, sessions, traffic
+from usagepulse.plans import audience, latency, sessions, snapshot, traffic
 
 CASES = [
     (audience.server_users_count, audience.SERVER_USERS_COUNT_SQL),
@@ -36,6 +36,8 @@ CASES = [
     (latency.view_load_durations, latency.VIEW_LOAD_DURATIONS_SQL),
     (latency.view_load_tail, latency.VIEW_LOAD_TAIL_SQL),
     (latency.rows_since, latency.ROWS_SINCE_SQL),
+    (latency.response_time_quantiles, latency.RESPONSE_TIME_QUANTILES_SQL),
+    (snapshot.series_keys, snapshot.SERIES_KEYS_SQL),
     (sessions.session_bounds, sessions.SESSION_BOUNDS_SQL),
     (sessions.session_spans, sessions.SESSION_SPANS_SQL),
     (sessions.request_clock, sessions.REQUEST_CLOCK_SQL),

@@ -281,6 +281,22 @@ def approx_response_time_percentiles(spark: SparkSession, root: str,
                       *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
 
 
+# Quantiles read off the buckets of RESPONSE_TIME_SECONDS_SQL at the default
+# fractions: linear inside the first finite bucket reaching the rank, the
+# largest finite bound when none does.
+RESPONSE_TIME_QUANTILES_SQL = f"""
+WITH h AS ({RESPONSE_TIME_SECONDS_SQL}),
+     f AS (SELECT *, lag(le, 1, 0) OVER w AS lo, lag(bucket_count, 1, 0) OVER w AS below
+           FROM h WHERE le < 'inf'::DOUBLE
+           WINDOW w AS (PARTITION BY project, workbook, view ORDER BY le)),
+     c AS (SELECT f.*, q, q * obs_count AS r FROM f, (SELECT unnest([0.5, 0.9, 0.99])::DOUBLE AS q) qs)
+SELECT project, workbook, view, q,
+       coalesce(arg_min(lo + (le - lo) * (r - below) / (bucket_count - below), le)
+                FILTER (WHERE bucket_count >= r), 60.0) AS value
+FROM c GROUP BY project, workbook, view, q
+"""
+
+
 def response_time_quantiles(spark: SparkSession, root: str,
                             fractions: Sequence[float] = (0.5, 0.9, 0.99)) -> DataFrame:
     """Latency quantiles estimated from the histogram buckets, per series."""

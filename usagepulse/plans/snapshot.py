@@ -19,6 +19,8 @@ from usagepulse.operators import sessions as S, traffic
 from usagepulse.operators.histogram import (RESPONSE_TIME_BOUNDS, SESSION_DURATION_BOUNDS,
                                             histogram_rows, histogram_wide, merge_wide)
 from usagepulse.operators.labels import LABELS, hist_dims
+from usagepulse.plans.audience import USERS_COUNT_SQL
+from usagepulse.plans.traffic import HITS_TOTAL_SQL
 from usagepulse.plans.common import (events, micros_literal, requests, resolve_as_of, table,
                                      time_range)
 from usagepulse.session import run_folder
@@ -125,6 +127,29 @@ def write_snapshot_table(spark: SparkSession, root: str, as_ofs: Sequence | None
     return read_snapshots(spark, path)
 
 
+def _escaped_sql(column: str) -> str:
+    return (f"replace(replace(replace({column}, chr(92), chr(92) || chr(92)), "
+            f"chr(34), chr(92) || chr(34)), chr(10), chr(92) || 'n')")
+
+
+def _pair_sql(name: str) -> str:
+    return f"'{name}=' || chr(34) || {_escaped_sql(name)} || chr(34)"
+
+
+# Series keys of the users gauge and hits counter rows at the default as_of.
+SERIES_KEYS_SQL = f"""
+WITH rows AS (SELECT 'users_count' AS metric, period, project, workbook, view
+              FROM ({USERS_COUNT_SQL})
+              UNION ALL
+              SELECT 'hits_total', NULL, project, workbook, view FROM ({HITS_TOTAL_SQL}))
+SELECT metric, period, project, workbook, view,
+       metric || '{{' || concat_ws(',', CASE WHEN period IS NOT NULL THEN {_pair_sql('period')} END,
+                                   {_pair_sql('project')}, {_pair_sql('view')},
+                                   {_pair_sql('workbook')}) || '}}' AS series
+FROM rows
+"""
+
+
 def series_keys(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Series identities of the users gauge and the hits counter rows."""
     cutoffs = period_cutoffs(resolve_as_of(spark, root, as_of))
