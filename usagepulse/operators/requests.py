@@ -158,18 +158,25 @@ def enriched_requests(requests: DataFrame, users: DataFrame, views: DataFrame,
         F.col("system_user_id").alias("_users_system_user_id"),
         F.col("domain_name").alias("_users_domain_name"),
         F.col("domain_short_name").alias("_users_domain_short_name"))
+    bounds = bounds.withColumnRenamed(SESSION, "_b_session")
     if fanout:
+        # Per session: its bounds and one row per known user, joined on the
+        # small per-session side first so the wide request rows are shuffled
+        # by session only once.
         pairs = (requests.where(F.col(SESSION).isNotNull() & F.col("user_id").isNotNull())
                  .select(F.col(SESSION).alias("_su_session"), F.col("user_id").alias("_su_user"))
                  .distinct())
         session_people = pairs.join(user_cols, pairs["_su_user"] == user_cols["_users_id"]
                                     ).drop("_su_user")
-        with_users = left_join_non_null(reqs, session_people, SESSION, "_su_session"
-                                        ).drop("_su_session")
+        per_session = bounds.join(session_people,
+                                  bounds["_b_session"] == session_people["_su_session"], "left"
+                                  ).drop("_su_session")
+        with_bounds = left_join_non_null(reqs, per_session, SESSION, "_b_session"
+                                         ).drop("_b_session")
     else:
         with_users = left_join_non_null(reqs, user_cols, "user_id", "_users_id")
-    with_bounds = left_join_non_null(with_users, bounds.withColumnRenamed(SESSION, "_b_session"),
-                                     SESSION, "_b_session").drop("_b_session")
+        with_bounds = left_join_non_null(with_users, bounds, SESSION, "_b_session"
+                                         ).drop("_b_session")
     cat = catalog.select(
         F.col("view_url").alias("_views_view_url"), F.col("view_id").alias("_views_id"),
         F.col("view_name").alias("_views_name"), F.col("view_created_at").alias("_views_created_at"),
