@@ -37,8 +37,8 @@ def test_merge_latest_batch_wins_and_replays_are_skipped(spark, sf001):
     changed = events.where(F.col("id") % 10 == 0).withColumn(
         "hist_actor_user_id", F.lit(-1).cast("long"))
     second = events.where(F.col("id") % 2 == 1).unionByName(changed)
-    merge_batches(spark, [(0, first), (1, second)], path, buckets=8)
-    table = merge_batches(spark, [(0, first)], path, buckets=8)
+    merge_batches(spark, [(0, first), (1, second)], path, ids_per_bucket=500)
+    table = merge_batches(spark, [(0, first)], path, ids_per_bucket=500)
     assert last_merged(spark, path) == 1
     got = {r.id: r.hist_actor_user_id for r in table.collect()}
     want = {r.id: (-1 if r.id % 10 == 0 else r.hist_actor_user_id)
@@ -50,6 +50,6 @@ def test_merge_resumes_with_the_next_batch(spark, sf001):
     requests = read_relation(spark, sf001, "http_requests")
     path = tempfile.mkdtemp(prefix="merge-")
     parts = [(k, requests.where(F.col("id") % 3 == k)) for k in range(3)]
-    merge_batches(spark, parts[:2], path, buckets=4)
-    table = merge_batches(spark, parts, path, buckets=4)
+    merge_batches(spark, parts[:2], path, ids_per_bucket=700)
+    table = merge_batches(spark, parts, path, ids_per_bucket=700)
     assert rows_of_spark(table) == rows_of_spark(requests.distinct())

@@ -19,7 +19,8 @@ def load_repository_tables(spark: SparkSession, root: str, output: str | None =
 
 
 def merge_relation_batches(spark: SparkSession, batches: Iterable[tuple[int, DataFrame]],
-                           output: str | None = None, buckets: int = 64) -> DataFrame:
+                           output: str | None = None, ids_per_bucket: int = 1_000_000
+                           ) -> DataFrame:
     """Upsert numbered batches of one relation into the id-keyed table at ``output``."""
     folder = output or run_folder(spark, "merge_batches")
-    return merge_batches(spark, batches, folder, buckets)
+    return merge_batches(spark, batches, folder, ids_per_bucket)

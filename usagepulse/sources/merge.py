@@ -1,7 +1,9 @@
 """Upsert batches of rows into one table keyed by id.
 
-The table is stored in ``buckets`` partitions by a hash of the id, so a batch
-rewrites only the buckets its ids fall in.  Per id the copy of the latest
+The table is stored in partitions of ``ids_per_bucket`` consecutive ids.  Ids
+are handed out in time order, so a batch of new rows falls into the newest
+few ranges and rewrites only those (plus the ranges of any older rows it
+repeats), not the whole table.  Per id the copy of the latest
 batch wins; within one batch the choice between differing copies is fixed by
 a hash of the row, so merging the same batch twice gives the same table.
 A merge log (``_merged``) records each merged batch number: batches at or
@@ -24,11 +26,11 @@ from pyspark.sql.types import LongType, StructField, StructType
 from usagepulse.session import ensure_checkpoint_dir
 
 BUCKET = "id_bucket"
-LOG_SCHEMA = StructType([StructField("batch", LongType()), StructField("rows", LongType())])
+LOG_SCHEMA = StructType([StructField("batch", LongType())])
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64(F.col("id")), F.lit(buckets)).cast("int")
+def _bucket(ids_per_bucket: int):
+    return F.floor(F.col("id") / F.lit(int(ids_per_bucket))).cast("long")
 
 
 def last_merged(spark: SparkSession, path: str) -> int:
@@ -49,17 +51,14 @@ def read_merged(spark: SparkSession, path: str, schema: StructType) -> DataFrame
         return spark.createDataFrame([], schema)
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, number: int, path: str,
-                buckets: int = 64) -> bool:
-    """Merge one batch; returns False when it was merged before and is skipped."""
-    if number <= last_merged(spark, path):
-        return False
+def _apply(spark: SparkSession, batch: DataFrame, number: int, path: str,
+           ids_per_bucket: int) -> None:
     ensure_checkpoint_dir(spark)
     columns = batch.columns
-    incoming = batch.select(*columns, F.lit(1).alias("_newer"), _bucket(buckets).alias(BUCKET))
+    incoming = batch.select(*columns, F.lit(1).alias("_newer"), _bucket(ids_per_bucket).alias(BUCKET))
     touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
     existing = read_merged(spark, path, batch.schema).select(
-        *columns, F.lit(0).alias("_newer"), _bucket(buckets).alias(BUCKET)).where(
+        *columns, F.lit(0).alias("_newer"), _bucket(ids_per_bucket).alias(BUCKET)).where(
         F.col(BUCKET).isin(touched))
     rank = F.struct("_newer", F.xxhash64(*columns).alias("_h"))
     merged = (existing.unionByName(incoming).groupBy(BUCKET, "id")
@@ -69,19 +68,29 @@ def merge_batch(spark: SparkSession, batch: DataFrame, number: int, path: str,
     merged = merged.checkpoint()
     (merged.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
      .partitionBy(BUCKET).parquet(f"{path}/data"))
-    rows = batch.count()
-    spark.createDataFrame([(int(number), int(rows))], LOG_SCHEMA).write.mode("append").parquet(
+    spark.createDataFrame([(int(number),)], LOG_SCHEMA).write.mode("append").parquet(
         f"{path}/_merged")
+
+
+def merge_batch(spark: SparkSession, batch: DataFrame, number: int, path: str,
+                ids_per_bucket: int = 1_000_000) -> bool:
+    """Merge one batch; returns False when it was merged before and is skipped."""
+    if number <= last_merged(spark, path):
+        return False
+    _apply(spark, batch, number, path, ids_per_bucket)
     return True
 
 
 def merge_batches(spark: SparkSession, batches: Iterable[tuple[int, DataFrame]], path: str,
-                  buckets: int = 64) -> DataFrame:
+                  ids_per_bucket: int = 1_000_000) -> DataFrame:
     """Merge numbered batches in order; returns the table's content."""
     schema = None
+    done = last_merged(spark, path)
     for number, batch in batches:
         schema = batch.schema
-        merge_batch(spark, batch, number, path, buckets)
+        if number > done:
+            _apply(spark, batch, number, path, ids_per_bucket)
+            done = number
     if schema is None:
         raise ValueError("no batches given")
     return read_merged(spark, path, schema)
