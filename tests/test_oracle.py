@@ -45,6 +45,7 @@ CASES = [
     (sessions.idle_session_durations, sessions.IDLE_SESSION_DURATIONS_SQL),
     (sessions.session_duration_seconds, sessions.SESSION_DURATION_SECONDS_SQL),
     (sessions.session_duration_by_day, sessions.SESSION_DURATION_BY_DAY_SQL),
+    (sessions.session_duration_since, sessions.SESSION_DURATION_SINCE_SQL),
 ]
 
 

@@ -56,6 +56,8 @@ _IDLE_OBS = """
 
 SESSION_DURATION_SECONDS_SQL = histogram_sql(_IDLE_OBS, SESSION_DURATION_BOUNDS)
 SESSION_DURATION_BY_DAY_SQL = histogram_sql(_IDLE_OBS, SESSION_DURATION_BOUNDS, "obs.day")
+# With its default, unbounded window the windowed histogram is the whole one.
+SESSION_DURATION_SINCE_SQL = SESSION_DURATION_SECONDS_SQL
 
 
 def session_bounds(spark: SparkSession, root: str) -> DataFrame:
