@@ -6,10 +6,16 @@ Every job takes ``(spark, folder)`` and returns one DataFrame over all rows of
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagepulse.llm import decontamination, sharding
+from usagepulse.llm import decontamination, packing, secret_spans, sharding
+
+
+def word_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,3 +33,15 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents contain which benchmark items."""
     return decontamination.find_leaks(read_table(spark, folder, "documents"),
                                       read_table(spark, folder, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where secrets lie in each document."""
+    found = secret_spans.scan_secrets(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans",
+                        "n_novel")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents' tokens in windows of 2,048; the tokenizer lies in ``$TOKENIZER_DIR``."""
+    return packing.pack_documents(read_table(spark, folder, "documents"), word_tokenizer())
