@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagepulse.llm import decontamination, packing, secret_spans, sharding
+from usagepulse.llm import decontamination, near_duplicates, packing, secret_spans, sharding
 
 
 def word_tokenizer() -> str:
@@ -45,3 +45,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents' tokens in windows of 2,048; the tokenizer lies in ``$TOKENIZER_DIR``."""
     return packing.pack_documents(read_table(spark, folder, "documents"), word_tokenizer())
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near duplicates: five-word shingles, overlap of 0.8 or more."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, folder, "documents"))
