@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagepulse.llm import decontamination, near_duplicates, packing, secret_spans, sharding
+from usagepulse.llm import (decontamination, near_duplicates, packing, secret_spans, sharding,
+                            toxicity)
 
 
 def word_tokenizer() -> str:
@@ -50,3 +51,17 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near duplicates: five-word shingles, overlap of 0.8 or more."""
     return near_duplicates.near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
+def held_out(remainder: int, folds: int) -> Column:
+    """Documents kept out of training: one fold by the checksum of their id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == remainder, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is, learned from three quarters of the labels."""
+    docs = read_table(spark, folder, "documents")
+    model = toxicity.fit(docs, read_table(spark, folder, "labels"), ~held_out(2, 4))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out(2, 4).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))

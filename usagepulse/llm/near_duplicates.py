@@ -33,9 +33,9 @@ from usagepulse.session import ensure_checkpoint_dir
 BANDS, ROWS = 20, 5  # 0.8 alike texts share a band with probability 0.9996
 COMPONENTS = BANDS * ROWS
 BLOCK = 4096  # texts of one bucket compared in one task
-# Share of equal components (std. 0.04 at 0.8) from which a pair is verified,
-# and from which a text follows a leader instead of becoming one.
-VERIFY, FOLLOW = 0.66, 0.8
+# Share of equal components (std. 0.04 at 0.8) from which a pair may be linked, from
+# which a text follows a leader instead of becoming one, and from which a link is sure.
+VERIFY, FOLLOW, SURE = 0.66, 0.8, 0.9
 HASH_BITS = np.uint64(44)  # of a shingle's hash, below the row number
 LOW = np.uint64((1 << 44) - 1)
 
@@ -108,22 +108,39 @@ def _sign(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
 
 
 def _lead(rows: pd.DataFrame) -> pd.DataFrame:
-    """Links of a block's texts to its leaders; a leader is linked to itself."""
+    """Links between a block's texts and its leaders; a leader is linked to itself.
+
+    Texts joined by sure links are one group; between two groups, the two most
+    promising of the other links are enough.
+    """
+    rows = rows.sort_values("_text")
     sketch = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
-    waiting = np.ones(len(rows), bool)
-    members, leaders = [], []
+    waiting, group = np.ones(len(rows), bool), np.arange(len(rows))
+    links, doubtful = [], []
     while waiting.any():
         leader = int(waiting.argmax())
         alike = (sketch == sketch[leader]).mean(axis=1)
-        close = np.flatnonzero((alike >= VERIFY) & (waiting | (alike < FOLLOW)))
-        members.append(close)
-        leaders.append(np.full(len(close), leader))
+        sure = np.flatnonzero(alike >= SURE)
+        joined, at = np.unique(group[sure], return_index=True)
+        links += [(int(k), leader) for k in sure[at[joined != group[leader]]]] + [(leader, leader)]
+        group[np.isin(group, joined)] = group[leader]
+        close = np.flatnonzero((alike >= VERIFY) & (alike < SURE) & (group != group[leader]))
+        doubtful.append(np.stack([close, np.full(len(close), leader), -1000 * alike[close]], 1))
         waiting &= alike < FOLLOW
         waiting[leader] = False
+    links = np.array(links)
+    other = np.concatenate(doubtful)
+    a, b = np.sort(np.stack([group[other[:, 0].astype(int)], group[other[:, 1].astype(int)]]), axis=0)
+    other, between = other[a != b], (a * len(rows) + b)[a != b]
+    if len(other):
+        order = np.lexsort([other[:, 2], between])
+        ranked = between[order]
+        best = np.concatenate([[True, True], ranked[2:] != ranked[:-2]])[:len(ranked)]
+        links = np.concatenate([links, other[order[best], :2].astype(int)])
     text = rows["_text"].to_numpy()
+    member, leader = links.T
     return pd.DataFrame({"band": rows["band"].iloc[0], "size": rows["size"].iloc[0],
-                         "_text": text[np.concatenate(members)],
-                         "_leader": text[np.concatenate(leaders)]})
+                         "_text": text[member], "_leader": text[leader]})
 
 
 def _bag_keys(texts: pa.Array, width: int) -> np.ndarray:
@@ -183,10 +200,13 @@ def _linked(texts: DataFrame, docs: DataFrame, width: int, threshold: float) ->
     banded = texts.select("_text", F.explode("bands").alias("band"))
     # a group of copies shares most of its bands; buckets of the same texts count once
     shared = (banded.groupBy("band")
-              .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("_text")).alias("_members"))
-              .where("size > 1").groupBy("size", "_members").agg(F.min("band").alias("band"))
-              .drop("_members"))
-    met = banded.join(shared, "band").join(texts.select("_text", "sketch"), "_text")
+              .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("_text")).alias("_members"),
+                   F.min("_text").alias("_text"), F.max("_text").alias("_leader"))
+              .where("size > 1").groupBy("size", "_members")
+              .agg(F.min(F.struct("band", "_text", "_leader")).alias("_one"))
+              .select("size", "_one.*").checkpoint())
+    two = shared.where("size = 2").select("_text", "_leader")
+    met = banded.join(shared.where("size > 2").select("band", "size"), "band").join(texts.select("_text", "sketch"), "_text")
     schema = "band long, size long, _text binary, _leader binary"
     blocks = F.ceil(F.col("size") / BLOCK)
     first = met.groupBy("band", F.pmod(F.xxhash64("_text"), blocks).alias("_block")).applyInPandas(
@@ -195,7 +215,8 @@ def _linked(texts: DataFrame, docs: DataFrame, width: int, threshold: float) ->
     heads = (first.where((F.col("size") > BLOCK) & (F.col("_text") == F.col("_leader")))
              .select("band", "size", "_text").join(texts.select("_text", "sketch"), "_text"))
     second = heads.groupBy("band").applyInPandas(_lead, schema)
-    pairs = (first.union(second).where(F.col("_text") != F.col("_leader"))
+    pairs = (first.union(second).select("_text", "_leader").union(two)
+             .where(F.col("_text") != F.col("_leader"))
              .select(F.least("_text", "_leader").alias("_text"),
                      F.greatest("_text", "_leader").alias("_leader")).distinct().checkpoint())
     wanted = (pairs.select("_text").union(pairs.select("_leader")).distinct()
