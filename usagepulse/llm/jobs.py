@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagepulse.llm import (decontamination, near_duplicates, packing, secret_spans, sharding,
-                            toxicity)
+from usagepulse.llm import (decontamination, language_model, near_duplicates, packing,
+                            secret_spans, sharding, toxicity)
 
 
 def word_tokenizer() -> str:
@@ -65,3 +65,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out(2, 4).alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a language model learned from four fifths of them."""
+    docs = read_table(spark, folder, "documents")
+    scored = language_model.score_documents(docs, ~held_out(1, 5))
+    return scored.select("doc_id", held_out(1, 5).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
