@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.oracle import rows_of_spark
 from usagepulse.plans.repository import load_repository_tables
-from usagepulse.sources.merge import last_merged, merge_batches
+from usagepulse.sources.loader import load_relation
+from usagepulse.sources.merge import merge_batches, merged_batches
 from usagepulse.sources.repository import read_relation
 from usagepulse.sources.schemas import SCHEMAS
 
@@ -39,7 +40,7 @@ def test_merge_latest_batch_wins_and_replays_are_skipped(spark, sf001):
     second = events.where(F.col("id") % 2 == 1).unionByName(changed)
     merge_batches(spark, [(0, first), (1, second)], path, ids_per_bucket=500)
     table = merge_batches(spark, [(0, first)], path, ids_per_bucket=500)
-    assert last_merged(spark, path) == 1
+    assert merged_batches(spark, path) == {0, 1}
     got = {r.id: r.hist_actor_user_id for r in table.collect()}
     want = {r.id: (-1 if r.id % 10 == 0 else r.hist_actor_user_id)
             for r in events.dropDuplicates(["id"]).collect()}
@@ -53,3 +54,22 @@ def test_merge_resumes_with_the_next_batch(spark, sf001):
     merge_batches(spark, parts[:2], path, ids_per_bucket=700)
     table = merge_batches(spark, parts, path, ids_per_bucket=700)
     assert rows_of_spark(table) == rows_of_spark(requests.distinct())
+
+
+def test_merge_takes_batches_in_any_order(spark, sf001):
+    rows = read_relation(spark, sf001, "http_requests").dropDuplicates(["id"])
+    path = tempfile.mkdtemp(prefix="merge-")
+    marked = lambda k: rows.where(F.col("id") % 3 <= k).withColumn("worker", F.lit(f"batch {k}"))
+    table = merge_batches(spark, [(k, marked(k)) for k in (0, 2, 1)], path, ids_per_bucket=500)
+    assert {r.worker for r in table.select("worker").distinct().collect()} == {"batch 2"}
+    assert table.count() == rows.count()
+
+
+def test_quarantine_is_emptied_when_the_source_is_corrected(spark, sf001):
+    root, out = tempfile.mkdtemp(prefix="source-"), tempfile.mkdtemp(prefix="load-")
+    rows = read_relation(spark, sf001, "hist_projects")
+    broken = rows.withColumn("id", F.when(F.col("id") > 3, F.col("id")))
+    for source, unusable in ((broken, rows.where("id <= 3").count()), (rows, 0)):
+        source.write.mode("overwrite").parquet(f"{root}/hist_projects.parquet")
+        load_relation(spark, root, "hist_projects", out).collect()
+        assert spark.read.parquet(f"{out}/quarantine").count() == unusable

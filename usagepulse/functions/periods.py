@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 # The four calendar periods of the audience gauges, coarsest first.
 PERIODS = ("month", "week", "day", "hour")
+HOUR_US = 3_600_000_000
 
 
 def check_period(unit: str) -> str:
@@ -53,10 +54,16 @@ def to_micros(value: dt.datetime) -> int:
 def period_start(ts: Column, unit: str, zone: str = "UTC") -> Column:
     """Start of the calendar ``unit`` containing ``ts``, as seen in ``zone``."""
     check_period(unit)
-    if zone == "UTC":
-        return F.date_trunc(unit, ts)
-    local = F.from_utc_timestamp(ts, zone)
-    return F.to_utc_timestamp(F.date_trunc(unit, local), zone)
+    # plain arithmetic on the local clock: date_trunc would use the session's zone
+    local = F.unix_micros(ts if zone == "UTC" else F.from_utc_timestamp(ts, zone))
+    if unit == "hour":
+        # counted back from ts, so the hour that is repeated when clocks go back stays itself
+        return F.timestamp_micros(F.unix_micros(ts) - F.pmod(local, F.lit(HOUR_US)))
+    epoch = F.lit("1970-01-01").cast("date")
+    day = F.date_add(epoch, F.floor(local / F.lit(24 * HOUR_US)).cast("int"))
+    first = day if unit == "day" else F.trunc(day, unit)
+    start = F.timestamp_micros(F.datediff(first, epoch).cast("long") * F.lit(24 * HOUR_US))
+    return start if zone == "UTC" else F.to_utc_timestamp(start, zone)
 
 
 def period_cutoffs(as_of, zone: str = "UTC") -> dict[str, Column]:

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from usagepulse.functions.formatting import format_bound
 from usagepulse.functions.series import label_map, series_key
@@ -79,9 +80,11 @@ def rows_to_samples(df: DataFrame, kind: str, name: str, snapshot_ts: Column,
     if kind not in KINDS:
         raise ValueError(f"kind must be one of {KINDS}")
     *label_cols, value_col = df.columns
+    numeric = isinstance(df.schema[-1].dataType, (NumericType, StringType, BooleanType))
+    value = F.col(f"`{value_col}`").try_cast("double") if numeric else F.lit(None).cast("double")
     labelled = df.select(
         *[F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")).alias(c) for c in label_cols],
-        F.col(f"`{value_col}`").try_cast("double").alias("_value"),
+        value.alias("_value"),
         F.monotonically_increasing_id().alias("_order")).where(F.col("_value").isNotNull())
     if kind in ("gauge", "counter"):
         last = labelled.groupBy(*label_cols).agg(F.max_by("_value", "_order").alias("_value"))

@@ -95,7 +95,7 @@ def metrics_snapshot(spark: SparkSession, root: str, as_of=None, prefix: str = "
     write_snapshot(snapshot_samples(spark, root, as_of_us, prefix), f"{folder}/samples")
     stored = read_snapshots(spark, f"{folder}/samples").where(
         F.col("snapshot_ts") == micros_literal(as_of_us))
-    write_exposition(render_lines(stored, prefix), f"{folder}/exposition")
+    write_exposition(render_lines(stored, prefix), f"{folder}/exposition/{as_of_us}")
     return stored
 
 
@@ -105,8 +105,10 @@ def exposition_lines(spark: SparkSession, root: str, as_of=None, prefix: str = "
     as_of_us = resolve_as_of(spark, root, as_of)
     folder = output or run_folder(spark, "exposition_lines")
     write_snapshot(snapshot_samples(spark, root, as_of_us, prefix), f"{folder}/samples")
-    lines = render_lines(read_snapshots(spark, f"{folder}/samples"), prefix)
-    write_exposition(lines, f"{folder}/exposition")
+    stored = read_snapshots(spark, f"{folder}/samples").where(
+        F.col("snapshot_ts") == micros_literal(as_of_us))
+    lines = render_lines(stored, prefix)
+    write_exposition(lines, f"{folder}/exposition/{as_of_us}")
     return lines
 
 

@@ -30,14 +30,11 @@ def read_relation_jdbc(spark: SparkSession, url: str, name: str, properties: dic
                              properties=properties).first()
     projected = f"(SELECT {_columns(name)} FROM {source}) t"
     if bounds["lo"] is None:
-        ranged = spark.read.jdbc(url, projected, properties=properties)
-    else:
-        ranged = spark.read.jdbc(url, projected, column="id", lowerBound=int(bounds["lo"]),
-                                 upperBound=int(bounds["hi"]) + 1, numPartitions=partitions,
-                                 properties=properties)
-    nulls = spark.read.jdbc(url, f"(SELECT {_columns(name)} FROM {source} WHERE id IS NULL) n",
-                            properties=properties)
-    return ranged.unionByName(nulls) if bounds["lo"] is not None else ranged
+        return spark.read.jdbc(url, projected, properties=properties)
+    # the first range also takes the rows whose id is NULL
+    return spark.read.jdbc(url, projected, column="id", lowerBound=int(bounds["lo"]),
+                           upperBound=int(bounds["hi"]) + 1, numPartitions=partitions,
+                           properties=properties)
 
 
 def extract_repository(spark: SparkSession, url: str, lake: str, properties: dict,

@@ -34,10 +34,10 @@ def load_relation(spark: SparkSession, root: str, name: str, output: str) -> Dat
     """Load one relation; returns its one-row load report."""
     rows = read_relation(spark, root, name).withColumn("_reason", unusable_reason(name))
     bad = rows.where(F.col("_reason").isNotNull())
-    (bad.select(F.lit(name).alias("table"), F.col("_reason").alias("reason"),
+    # one folder per relation, so that a run without unusable rows empties it
+    (bad.select(F.col("_reason").alias("reason"),
                 F.to_json(F.struct(*SCHEMAS[name].fieldNames())).alias("row"))
-     .write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
-     .partitionBy("table").parquet(f"{output}/quarantine"))
+     .write.mode("overwrite").parquet(f"{output}/quarantine/table={name}"))
     clean_path = relation_path(f"{output}/clean", name)
     (rows.where(F.col("_reason").isNull()).drop("_reason").dropDuplicates(["id"])
      .write.mode("overwrite").parquet(clean_path))

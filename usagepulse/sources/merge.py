@@ -3,12 +3,11 @@
 The table is stored in partitions of ``ids_per_bucket`` consecutive ids.  Ids
 are handed out in time order, so a batch of new rows falls into the newest
 few ranges and rewrites only those (plus the ranges of any older rows it
-repeats), not the whole table.  Per id the copy of the latest
-batch wins; within one batch the choice between differing copies is fixed by
+repeats), not the whole table.  Every row keeps its batch number: per id
+the copy of the highest batch wins, in whatever order batches arrive; within one batch the choice between differing copies is fixed by
 a hash of the row, so merging the same batch twice gives the same table.
-A merge log (``_merged``) records each merged batch number: batches at or
-below the last logged number are skipped, so replays change nothing and a
-stopped run resumes with the next unmerged batch.
+A merge log (``_merged``) records each merged batch number: batches in the log
+are skipped, so replays change nothing and a stopped run resumes.
 
 The merged buckets are checkpointed before they replace the old ones, which
 cuts the read of the old files out of the plan that overwrites them.
@@ -26,6 +25,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from usagepulse.session import ensure_checkpoint_dir
 
 BUCKET = "id_bucket"
+BATCH = "id_batch"
 LOG_SCHEMA = StructType([StructField("batch", LongType())])
 
 
@@ -33,38 +33,50 @@ def _bucket(ids_per_bucket: int):
     return F.floor(F.col("id") / F.lit(int(ids_per_bucket))).cast("long")
 
 
-def last_merged(spark: SparkSession, path: str) -> int:
-    """Number of the last batch merged into the table at ``path``; -1 if none."""
+def merged_batches(spark: SparkSession, path: str) -> set[int]:
+    """Numbers of the batches merged into the table at ``path``."""
     try:
         log = spark.read.schema(LOG_SCHEMA).parquet(f"{path}/_merged")
     except AnalysisException:
-        return -1
-    value = log.agg(F.max("batch")).first()[0]
-    return -1 if value is None else int(value)
+        return set()
+    return {r.batch for r in log.distinct().collect()}
 
 
-def read_merged(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    full = StructType([*schema.fields, StructField(BUCKET, LongType())])
+def _stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    full = StructType([*schema.fields, StructField(BATCH, LongType()),
+                       StructField(BUCKET, LongType())])
     try:
-        return spark.read.schema(full).parquet(f"{path}/data").select(*schema.fieldNames())
+        return spark.read.schema(full).parquet(f"{path}/data")
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], full)
+
+
+def read_merged(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return _stored(spark, path, schema).select(*schema.fieldNames())
+
+
+def touched_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Stored rows in the id ranges that ``incoming`` touches; other ranges are not read."""
+    low, high = incoming.agg(F.min(BUCKET), F.max(BUCKET)).first()
+    touched = incoming.select(F.col(BUCKET).alias("_touched")).distinct()
+    within = F.col(BUCKET).isNull() | F.col(BUCKET).between(low, high)
+    return stored.where(within).join(
+        touched, F.col(BUCKET).eqNullSafe(F.col("_touched")), "left_semi")
 
 
 def _apply(spark: SparkSession, batch: DataFrame, number: int, path: str,
            ids_per_bucket: int) -> None:
     ensure_checkpoint_dir(spark)
     columns = batch.columns
-    incoming = batch.select(*columns, F.lit(1).alias("_newer"), _bucket(ids_per_bucket).alias(BUCKET))
-    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-    existing = read_merged(spark, path, batch.schema).select(
-        *columns, F.lit(0).alias("_newer"), _bucket(ids_per_bucket).alias(BUCKET)).where(
-        F.col(BUCKET).isin(touched))
-    rank = F.struct("_newer", F.xxhash64(*columns).alias("_h"))
+    incoming = batch.select(*columns, F.lit(int(number)).cast("long").alias(BATCH),
+                            _bucket(ids_per_bucket).alias(BUCKET))
+    existing = touched_rows(_stored(spark, path, batch.schema), incoming)
+    rank = F.struct(BATCH, F.xxhash64(*columns).alias("_h"))
+    others = [c for c in [*columns, BATCH] if c != "id"]
     merged = (existing.unionByName(incoming).groupBy(BUCKET, "id")
-              .agg(F.max_by(F.struct(*[c for c in columns if c != "id"]), rank).alias("_row"))
-              .select("id", *[F.col(f"_row.{c}").alias(c) for c in columns if c != "id"], BUCKET)
-              .select(*columns, BUCKET))
+              .agg(F.max_by(F.struct(*others), rank).alias("_row"))
+              .select("id", *[F.col(f"_row.{c}").alias(c) for c in others], BUCKET)
+              .select(*columns, BATCH, BUCKET))
     merged = merged.checkpoint()
     (merged.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
      .partitionBy(BUCKET).parquet(f"{path}/data"))
@@ -72,25 +84,16 @@ def _apply(spark: SparkSession, batch: DataFrame, number: int, path: str,
         f"{path}/_merged")
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, number: int, path: str,
-                ids_per_bucket: int = 1_000_000) -> bool:
-    """Merge one batch; returns False when it was merged before and is skipped."""
-    if number <= last_merged(spark, path):
-        return False
-    _apply(spark, batch, number, path, ids_per_bucket)
-    return True
-
-
 def merge_batches(spark: SparkSession, batches: Iterable[tuple[int, DataFrame]], path: str,
                   ids_per_bucket: int = 1_000_000) -> DataFrame:
-    """Merge numbered batches in order; returns the table's content."""
+    """Merge numbered batches, in any order; returns the table's content."""
     schema = None
-    done = last_merged(spark, path)
+    done = merged_batches(spark, path)
     for number, batch in batches:
         schema = batch.schema
-        if number > done:
+        if number not in done:
             _apply(spark, batch, number, path, ids_per_bucket)
-            done = number
+            done.add(number)
     if schema is None:
         raise ValueError("no batches given")
     return read_merged(spark, path, schema)
