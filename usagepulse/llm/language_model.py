@@ -36,6 +36,7 @@ CLASSES = 96  # of frequent words; the rest and the end come on top
 REST, END = CLASSES, CLASSES + 1
 HIDDEN = 32
 WINDOW, STREAMS = 24, 64
+LEAST_STEPS = 300  # a small sample is read more often
 END_HASH = np.uint64(0x5D1F_0E2A_77C3_91B5)
 
 
@@ -169,6 +170,7 @@ class RecurrentUnit:
         streams = np.stack([classes[k * length:(k + 1) * length + 1] for k in range(STREAMS)])
         moments = {k: (np.zeros_like(w), np.zeros_like(w)) for k, w in self.weights.items()}
         starts, count = range(0, length, WINDOW), 0
+        passes = max(passes, LEAST_STEPS // len(starts))
         for _ in range(passes):
             state = np.zeros((STREAMS, HIDDEN), np.float32)
             for start in starts:

@@ -191,8 +191,8 @@ def _components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("_text", F.unhex(F.md5(F.coalesce(F.col("text"), F.lit("")))))
+def _keyed(docs: DataFrame, name: str = "_text") -> DataFrame:
+    return docs.withColumn(name, F.unhex(F.md5(F.coalesce(F.col("text"), F.lit("")))))
 
 
 def _linked(texts: DataFrame, docs: DataFrame, width: int, threshold: float) -> DataFrame:
@@ -268,6 +268,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     _, classes = _classes(docs, width, threshold)
     kept = classes.select(F.col("_kept._text").alias("_key"),
                           F.col("_kept.first_id").alias("_id")).distinct()
-    return (_keyed(docs).join(kept, (F.col("_text") == F.col("_key"))
-                              & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-            .dropDuplicates(["doc_id", "_text"]).drop("_text"))
+    name = "_text" + "_" * max(map(len, docs.columns))  # longer than any column's name
+    rows = _keyed(docs, name)
+    return (rows.join(kept, (rows[name] == kept["_key"]) & rows["doc_id"].eqNullSafe(kept["_id"]),
+                      "left_semi").dropDuplicates(["doc_id", name]).drop(name))
