@@ -44,9 +44,10 @@ def _host_key(host: Column) -> Column:
 
 
 def _boundaries(keys: DataFrame, partitions: int, sample_rows: int) -> list[str]:
-    """At most ``partitions - 1`` keys that cut a sample of ``sample_rows`` rows evenly."""
-    drawn = sorted(r[0] for r in keys.orderBy(F.xxhash64("page_id", "_key"))
-                   .limit(sample_rows).select("_key").collect())
+    """At most ``partitions - 1`` keys that cut a sample of about ``sample_rows`` rows evenly."""
+    every = keys.count() // sample_rows + 1
+    drawn = sorted(r[0] for r in keys.where(F.pmod(F.xxhash64("page_id", "_key"), F.lit(every)) == 0)
+                   .select("page_id", "_key").distinct().select("_key").collect())
     return [drawn[k * len(drawn) // partitions] for k in range(1, partitions)] if drawn else []
 
 
