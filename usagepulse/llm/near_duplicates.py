@@ -10,11 +10,11 @@ points before the time at which all components are filled are drawn, so the work
 follows the text's length and not its product with the signature's.
 
 Equal texts are collapsed first, so copies cost one row.  Signatures are cut into
-bands, and texts that share a band meet in a bucket.  Within a bucket, texts are
-compared with leaders: a text that resembles no leader becomes one, so a
-group of copies yields a few links each and never all its pairs.  A large bucket is
-dealt to blocks by text, whose leaders are then compared in turn.  Every
-link is verified by exact multiset overlap, and linked texts form classes.
+bands, and texts that share a band meet in a bucket.  A task compares all texts of a
+bucket by exact multiset overlap and returns only which of them are connected, one
+row per text and never all pairs.  A large bucket is dealt to blocks, differently for
+each band; each block then sends on leaders that resemble all its texts, and every
+two blocks of leaders are compared in the same way.  Connected texts form classes.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from usagepulse.llm.words import PUNCTUATED, mix, shingles, word_slices
@@ -32,10 +33,10 @@ from usagepulse.session import ensure_checkpoint_dir
 
 BANDS, ROWS = 20, 5  # 0.8 alike texts share a band with probability 0.9996
 COMPONENTS = BANDS * ROWS
-BLOCK = 4096  # texts of one bucket compared in one task
-# Share of equal components (std. 0.04 at 0.8) from which a pair may be linked, from
-# which a text follows a leader instead of becoming one, and from which a link is sure.
-VERIFY, FOLLOW, SURE = 0.66, 0.8, 0.9
+# Texts and bytes of one bucket compared in one task.
+BLOCK, BLOCK_BYTES = 2048, 8 << 20
+FOLLOW = 0.9  # overlap with a leader that speaks for a text in other blocks
+COLUMNS = 4096  # shingles counted at a time
 HASH_BITS = np.uint64(44)  # of a shingle's hash, below the row number
 LOW = np.uint64((1 << 44) - 1)
 
@@ -103,44 +104,8 @@ def _sign(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
                 part["doc_id"], part["_text"],
                 pa.array([list(b) if f else [] for b, f in zip(bands, filled)],
                          pa.list_(pa.int64())),
-                pa.array([s.tobytes() for s in signature.astype(np.uint8)], pa.binary())],
-                ["doc_id", "_text", "bands", "sketch"])
-
-
-def _lead(rows: pd.DataFrame) -> pd.DataFrame:
-    """Links between a block's texts and its leaders; a leader is linked to itself.
-
-    Texts joined by sure links are one group; between two groups, the two most
-    promising of the other links are enough.
-    """
-    rows = rows.sort_values("_text")
-    sketch = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
-    waiting, group = np.ones(len(rows), bool), np.arange(len(rows))
-    links, doubtful = [], []
-    while waiting.any():
-        leader = int(waiting.argmax())
-        alike = (sketch == sketch[leader]).mean(axis=1)
-        sure = np.flatnonzero(alike >= SURE)
-        joined, at = np.unique(group[sure], return_index=True)
-        links += [(int(k), leader) for k in sure[at[joined != group[leader]]]] + [(leader, leader)]
-        group[np.isin(group, joined)] = group[leader]
-        close = np.flatnonzero((alike >= VERIFY) & (alike < SURE) & (group != group[leader]))
-        doubtful.append(np.stack([close, np.full(len(close), leader), -1000 * alike[close]], 1))
-        waiting &= alike < FOLLOW
-        waiting[leader] = False
-    links = np.array(links)
-    other = np.concatenate(doubtful)
-    a, b = np.sort(np.stack([group[other[:, 0].astype(int)], group[other[:, 1].astype(int)]]), axis=0)
-    other, between = other[a != b], (a * len(rows) + b)[a != b]
-    if len(other):
-        order = np.lexsort([other[:, 2], between])
-        ranked = between[order]
-        best = np.concatenate([[True, True], ranked[2:] != ranked[:-2]])[:len(ranked)]
-        links = np.concatenate([links, other[order[best], :2].astype(int)])
-    text = rows["_text"].to_numpy()
-    member, leader = links.T
-    return pd.DataFrame({"band": rows["band"].iloc[0], "size": rows["size"].iloc[0],
-                         "_text": text[member], "_leader": text[leader]})
+                pc.binary_length(part["text"]).cast(pa.int64())],
+                ["doc_id", "_text", "bands", "bytes"])
 
 
 def _bag_keys(texts: pa.Array, width: int) -> np.ndarray:
@@ -163,6 +128,48 @@ def multiset_overlap(left: pa.Array, right: pa.Array, width: int = 5) -> np.ndar
     return shared / np.maximum(count(a) + count(b) - shared, 1)
 
 
+def overlaps(texts: pa.Array, width: int = 5) -> np.ndarray:
+    """Weighted Jaccard similarity of every two texts' shingle bags."""
+    keys = _bag_keys(texts, width)
+    row, n = (keys >> HASH_BITS).astype(int), len(texts)
+    size = np.bincount(row, minlength=n)
+    _, column, spread = np.unique(keys & LOW, return_inverse=True, return_counts=True)
+    place = np.cumsum(spread > 1) - 1  # shingles of one text only are never shared
+    row, column = row[spread[column] > 1], place[column[spread[column] > 1]]
+    order = np.argsort(column)
+    row, column = row[order], column[order]
+    shared = np.zeros((n, n), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        first, last = np.searchsorted(column, [start, start + COLUMNS])
+        held = np.zeros((n, column[last - 1] - start + 1), np.float32)
+        held[row[first:last], column[first:last] - start] = 1
+        shared += held @ held.T
+    np.fill_diagonal(shared, size)
+    return shared / np.maximum(size[:, None] + size - shared, 1)
+
+
+def _connect(rows: pd.DataFrame, width: int, threshold: float) -> pd.DataFrame:
+    """Each text of a block with the first text it is connected to; ``leads`` marks leaders."""
+    rows = rows.sort_values("_text")
+    alike = overlaps(pa.array(rows["text"], pa.large_string()), width)
+    linked = alike >= threshold
+    root = np.full(len(rows), -1)
+    for k in range(len(rows)):
+        reached = np.array([k] if root[k] < 0 else [], int)
+        while len(reached):
+            root[reached] = k
+            reached = np.flatnonzero(linked[reached].any(axis=0) & (root < 0))
+    leads, spoken = np.zeros(len(rows), bool), np.zeros(len(rows), bool)
+    for k in range(len(rows)) if rows["blocks"].iloc[0] > 1 else ():
+        if not spoken[k]:
+            leads[k] = True
+            spoken |= alike[k] >= FOLLOW
+    text = rows["_text"].to_numpy()
+    found = pd.DataFrame({"band": rows["band"].to_numpy(), "_text": text,
+                          "_leader": text[root], "leads": leads})
+    return found[leads | (root != np.arange(len(rows)))]
+
+
 def _verify(batches: Iterator[pa.RecordBatch], width: int,
             threshold: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -195,41 +202,60 @@ def _keyed(docs: DataFrame, name: str = "_text") -> DataFrame:
     return docs.withColumn(name, F.unhex(F.md5(F.coalesce(F.col("text"), F.lit("")))))
 
 
+def _blocks(size: str, share: int = 1) -> Column:
+    """Blocks for ``size`` texts of ``bytes`` in all, each a ``share``-th of a task's load."""
+    return F.greatest(F.ceil(F.col(size) * share / BLOCK),
+                      F.ceil(F.col("bytes") * share / BLOCK_BYTES)).cast("int")
+
+
 def _linked(texts: DataFrame, docs: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Verified links between different texts."""
-    banded = texts.select("_text", F.explode("bands").alias("band"))
+    """Connected texts: links whose components are those of all similar pairs that met."""
+    banded = texts.select("_text", "bytes", F.explode("bands").alias("band"))
     # a group of copies shares most of its bands; buckets of the same texts count once
     shared = (banded.groupBy("band")
-              .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("_text")).alias("_members"),
+              .agg(F.count("*").alias("size"), F.sum("bytes").alias("bytes"),
+                   F.bit_xor(F.xxhash64("_text")).alias("_members"),
                    F.min("_text").alias("_text"), F.max("_text").alias("_leader"))
               .where("size > 1").groupBy("size", "_members")
-              .agg(F.min(F.struct("band", "_text", "_leader")).alias("_one"))
+              .agg(F.min(F.struct("band", "bytes", "_text", "_leader")).alias("_one"))
               .select("size", "_one.*").checkpoint())
     two = shared.where("size = 2").select("_text", "_leader")
-    met = banded.join(shared.where("size > 2").select("band", "size"), "band").join(texts.select("_text", "sketch"), "_text")
-    schema = "band long, size long, _text binary, _leader binary"
-    blocks = F.ceil(F.col("size") / BLOCK)
-    first = met.groupBy("band", F.pmod(F.xxhash64("_text"), blocks).alias("_block")).applyInPandas(
-        _lead, schema).checkpoint()
-    # the leaders of one bucket's blocks are compared with each other
-    heads = (first.where((F.col("size") > BLOCK) & (F.col("_text") == F.col("_leader")))
-             .select("band", "size", "_text").join(texts.select("_text", "sketch"), "_text"))
-    second = heads.groupBy("band").applyInPandas(_lead, schema)
-    pairs = (first.union(second).select("_text", "_leader").union(two)
-             .where(F.col("_text") != F.col("_leader"))
-             .select(F.least("_text", "_leader").alias("_text"),
-                     F.greatest("_text", "_leader").alias("_leader")).distinct().checkpoint())
-    wanted = (pairs.select("_text").union(pairs.select("_leader")).distinct()
+    met = (banded.select("_text", "band")
+           .join(shared.where("size > 2").select("band", _blocks("size").alias("blocks")), "band")
+           .checkpoint())
+    wanted = (two.select("_text").union(two.select("_leader")).union(met.select("_text")).distinct()
               .join(texts.select("_text", "first_id"), "_text"))
     rows = _keyed(docs.select("doc_id", "text"))
     contents = (rows.join(wanted.withColumnRenamed("_text", "_key"),
                           (F.col("_text") == F.col("_key"))
                           & F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
-                .groupBy("_text").agg(F.first("text").alias("text")))
+                .groupBy("_text").agg(F.first("text").alias("text"))).checkpoint()
+
+    schema = "band long, _text binary, _leader binary, leads boolean"
+    connect = lambda block: _connect(block, width, threshold)
+    first = (met.join(contents, "_text")
+             .groupBy("band", F.pmod(F.xxhash64("_text", "band"), "blocks").alias("_block"))
+             .applyInPandas(connect, schema).checkpoint())
+    # leaders of a bucket's blocks: every two parts of them meet in one task
+    heads = first.where("leads").select("band", "_text").join(
+        texts.select("_text", "bytes"), "_text")
+    parts = heads.groupBy("band").agg(F.count("*").alias("size"), F.sum("bytes").alias("bytes")
+                                      ).select("band", _blocks("size", 2).alias("parts"))
+    part = F.pmod(F.xxhash64("_text"), "parts").cast("int")
+    tiles = (heads.select("band", "_text").join(parts, "band")
+             .select("band", "_text", F.lit(1).alias("blocks"), part.alias("_part"),
+                     F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("_other"))
+             .withColumn("_low", F.least("_part", "_other"))
+             .withColumn("_high", F.greatest("_part", "_other")))
+    second = (tiles.join(contents, "_text").groupBy("band", "_low", "_high")
+              .applyInPandas(connect, schema))
+
     other = contents.select(F.col("_text").alias("_leader"), F.col("text").alias("_other"))
-    return (pairs.join(contents, "_text").join(other, "_leader")
-            .select("_text", "_leader", "text", "_other")
-            .mapInArrow(lambda b: _verify(b, width, threshold), "_text binary, _leader binary"))
+    pairs = (two.join(contents, "_text").join(other, "_leader")
+             .select("_text", "_leader", "text", "_other")
+             .mapInArrow(lambda b: _verify(b, width, threshold), "_text binary, _leader binary"))
+    return (first.union(second).where(F.col("_text") != F.col("_leader"))
+            .select("_text", "_leader").distinct().union(pairs))
 
 
 def _classes(docs: DataFrame, width: int, threshold: float) -> tuple[DataFrame, DataFrame]:
@@ -238,10 +264,10 @@ def _classes(docs: DataFrame, width: int, threshold: float) -> tuple[DataFrame,
     signed = (_keyed(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
               .mapInArrow(lambda b: _sign(b, width),
                           docs.select("doc_id").schema.simpleString()[7:-1].replace(":", " ")
-                          + ", _text binary, bands array<long>, sketch binary").checkpoint())
+                          + ", _text binary, bands array<long>, bytes long").checkpoint())
     texts = signed.groupBy("_text").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"),
-        F.first("bands").alias("bands"), F.first("sketch").alias("sketch")).checkpoint()
+        F.first("bands").alias("bands"), F.first("bytes").alias("bytes")).checkpoint()
     labels = _components(_linked(texts, docs, width, threshold))
     labelled = texts.select("_text", "first_id", "copies").join(labels, "_text", "left").withColumn(
         "_class", F.coalesce("_class", "_text"))
