@@ -17,7 +17,7 @@ from tests.oracle import rows_of_spark
 from usagepulse.functions.periods import to_micros
 from usagepulse.functions.series import series_key
 from usagepulse.operators.labels import LABELS
-from usagepulse.plans import audience, latency, snapshot, traffic
+from usagepulse.plans import audience, latency, sessions, snapshot, traffic
 from usagepulse.sources.repository import read_relation, relation_path
 from usagepulse.sources.schemas import SCHEMAS
 
@@ -96,3 +96,26 @@ def test_histogram_accumulate(spark, sf001):
         want = latency.response_time_seconds_unfanned(spark, root)
         at_t = got.where(F.col("snapshot_ts") == F.lit(t)).drop("snapshot_ts")
         assert rows_of_spark(at_t) == rows_of_spark(want), t
+
+
+def test_poll_replay_stops_at_its_last_poll(spark, sf001):
+    """Equal to a replay, and to the plain histograms, over the logs as they stood then."""
+    polls = _polls_us()[:3]
+    last = F.lit(POLLS[2])
+    root = tempfile.mkdtemp(prefix="poll-seen-")
+    for name in SCHEMAS:
+        frame = read_relation(spark, sf001, name)
+        if name in ("historical_events", "http_requests"):
+            frame = frame.where(F.col("created_at") <= last)
+        if name == "http_requests":
+            frame = frame.withColumn("completed_at", F.when(F.col("completed_at") <= last,
+                                                            F.col("completed_at")))
+        frame.write.parquet(relation_path(root, name))
+    got = {r.series: r.value for r in snapshot.metrics_poll_replay(spark, sf001, polls).collect()}
+    assert got == {r.series: r.value
+                   for r in snapshot.metrics_poll_replay(spark, root, polls).collect()}
+    idle = sessions.session_duration_seconds(spark, root).first()
+    assert got["session_duration_seconds_count"] == idle.obs_count > 0
+    loads = latency.response_time_seconds(spark, root).where("le = 'Infinity'")
+    counts = [v for s, v in got.items() if s.startswith("response_time_seconds_count")]
+    assert sum(counts) == loads.agg(F.sum("obs_count")).first()[0] > 0

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagepulse.functions.periods import PERIODS, period_cutoffs
@@ -269,14 +269,20 @@ def histogram_accumulate(spark: SparkSession, root: str, polls: Sequence[int] |
                        "bucket_count", "obs_count", "obs_sum")
 
 
+def _seen_by(reqs: DataFrame, ts: Column) -> DataFrame:
+    """The request log as it stood at ``ts``: later requests and completions are unknown."""
+    return reqs.where(F.col("created_at") <= ts).withColumn(
+        "completed_at", F.when(F.col("completed_at") <= ts, F.col("completed_at")))
+
+
 def metrics_poll_replay(spark: SparkSession, root: str, polls: Sequence[int] | None = None,
                         prefix: str = "") -> DataFrame:
     """State published after replaying the polls, as samples at the last poll.
 
     Gauges keep the value of the last poll that published them (the exporter
     never clears a gauge); counters are the totals at the last poll; the
-    histograms hold every observation added up to the last poll: view loads
-    completed by then and sessions whose idle hour ended by then.
+    histograms hold the view loads completed by the last poll and the sessions
+    idle by then.  Rows from after the last poll change nothing.
     """
     polls = list(polls) if polls is not None else default_polls(spark, root)
     tn_us = polls[-1]
@@ -295,12 +301,11 @@ def metrics_poll_replay(spark: SparkSession, root: str, polls: Sequence[int] | N
         "labels",
         F.concat(F.lit(prefix), F.col("series")).alias("series"), "value",
         ts.alias("snapshot_ts"))
+    seen = _seen_by(requests(spark, root), ts)
     latency = histogram_rows(
-        R.response_time_wide(requests(spark, root), table(spark, root, "server_users"),
-                             _catalog(spark, root), completed_window=(None, ts)),
+        R.response_time_wide(seen, table(spark, root, "server_users"), _catalog(spark, root)),
         LABELS, RESPONSE_TIME_BOUNDS)
-    idle = S.idle_sessions(requests(spark, root)).where(
-        F.col("end_at") + F.expr("INTERVAL 1 HOUR") <= ts)
+    idle = S.idle_sessions(seen)
     durations = histogram_rows(histogram_wide(idle, [], F.col("duration_us"),
                                               SESSION_DURATION_BOUNDS),
                                [], SESSION_DURATION_BOUNDS)

@@ -4,8 +4,7 @@ Each relation is read over JDBC in ``partitions`` parallel ranges of its id
 (Spark splits ``[min(id), max(id)]`` into equal strides, one query per
 range), with the declared column list, and written as
 ``<lake>/<relation>.parquet``.  The id bounds come from one small aggregate
-query per relation.  Rows with a NULL id fall outside every range, so they
-are fetched by one extra query and added.
+query per relation.  The first range also takes the rows whose id is NULL.
 """
 
 from __future__ import annotations
@@ -31,7 +30,6 @@ def read_relation_jdbc(spark: SparkSession, url: str, name: str, properties: dic
     projected = f"(SELECT {_columns(name)} FROM {source}) t"
     if bounds["lo"] is None:
         return spark.read.jdbc(url, projected, properties=properties)
-    # the first range also takes the rows whose id is NULL
     return spark.read.jdbc(url, projected, column="id", lowerBound=int(bounds["lo"]),
                            upperBound=int(bounds["hi"]) + 1, numPartitions=partitions,
                            properties=properties)
