@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from usagepulse.functions.durations import micros_between, to_seconds
 from usagepulse.operators.histogram import (RESPONSE_TIME_BOUNDS, histogram_wide, merge_wide)
+from usagepulse.operators.joins import SALT, with_salts
 from usagepulse.operators.sessions import SESSION, session_user_counts
 
 # Request actions that load a view.  Compared exactly: other spellings such
@@ -134,6 +135,12 @@ def response_time_wide(requests: DataFrame, users: DataFrame | None, catalog: Da
     key_names = list(extra_keys)
     micros = micros_between(F.col("created_at"), F.col("completed_at"))
     per_sheet = histogram_wide(loads, ["currentsheet", *key_names], micros, bounds, weight)
+    return label_sheets(per_sheet, catalog, key_names, bounds)
+
+
+def label_sheets(per_sheet: DataFrame, catalog: DataFrame, key_names: Sequence[str] = (),
+                 bounds: Sequence[float] = RESPONSE_TIME_BOUNDS) -> DataFrame:
+    """Wide histograms per sheet, added up per label triple of the catalog."""
     labelled = per_sheet.join(catalog_labels(catalog),
                               per_sheet["currentsheet"] == F.col("view_url"))
     return merge_wide(labelled, [*key_names, "project", "workbook", "view"], bounds)
@@ -221,7 +228,8 @@ def view_load_observations(requests: DataFrame, users: DataFrame | None, catalog
     labels = catalog.where(F.col("project_name").isNotNull()).select(
         F.col("view_url"), F.col("view_id"), F.col("project_name").alias("project"),
         F.col("workbook_name").alias("workbook"), F.col("view_name").alias("view"))
-    matched = loads.join(labels, loads["currentsheet"] == labels["view_url"])
+    loads, labels = with_salts(loads, labels.withColumnRenamed("view_url", "currentsheet"), "id")
+    matched = loads.join(labels, ["currentsheet", SALT])
     if fanout:
         pairs = (requests.where(F.col(SESSION).isNotNull() & F.col("user_id").isNotNull())
                  .select(F.col(SESSION).alias("_su_session"), "user_id").distinct())

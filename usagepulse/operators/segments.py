@@ -102,6 +102,22 @@ def mark_visit_starts(requests: DataFrame, idle_seconds: int = 3600,
         .alias("visit"))
 
 
+def visit_extents(requests: DataFrame, idle_seconds: int = 3600, chunk_seconds: int = 3600
+                  ) -> DataFrame:
+    """Per visit: first and last request start, newest completion and size."""
+    marked = mark_visit_starts(requests, idle_seconds, chunk_seconds)
+    return marked.groupBy(SESSION, "visit").agg(
+        F.min("created_us").alias("start_us"), F.max("created_us").alias("last_us"),
+        F.max("completed_us").alias("end_us"), F.count("*").alias("request_count"))
+
+
+def visit_columns() -> list[Column]:
+    """A visit's output columns from its extent."""
+    start, end = F.timestamp_micros(F.col("start_us")), F.timestamp_micros(F.col("end_us"))
+    return [F.col(SESSION), start.alias("segment_start"), end.alias("segment_end"),
+            F.col("request_count"), to_seconds(micros_between(start, end)).alias("duration_seconds")]
+
+
 def session_segments(requests: DataFrame, idle_seconds: int = 3600,
                      chunk_seconds: int = 3600) -> DataFrame:
     """Visits per session with start, end, size, duration and a closed flag.
@@ -109,15 +125,29 @@ def session_segments(requests: DataFrame, idle_seconds: int = 3600,
     ``closed`` is true when the log's clock (newest completion of any
     request) is at least ``idle_seconds`` past the visit's end.
     """
-    idle_us = idle_seconds * 1_000_000
-    visits = mark_visit_starts(requests, idle_seconds, chunk_seconds).groupBy(SESSION, "visit").agg(
-        F.min("created_us").alias("start_us"), F.max("completed_us").alias("end_us"),
-        F.count("*").alias("request_count"))
-    start = F.timestamp_micros(F.col("start_us"))
-    end = F.timestamp_micros(F.col("end_us"))
-    return visits.select(
-        SESSION, start.alias("segment_start"), end.alias("segment_end"),
-        F.col("request_count"),
-        to_seconds(micros_between(start, end)).alias("duration_seconds"),
-        F.coalesce(micros_between(end, clock_value(requests)) >= F.lit(idle_us), F.lit(False))
-        .alias("closed"))
+    return visit_extents(requests, idle_seconds, chunk_seconds).select(
+        *visit_columns(), is_closed(requests, idle_seconds).alias("closed"))
+
+
+def is_closed(requests: DataFrame, idle_seconds: int) -> Column:
+    """Whether the log's clock is at least ``idle_seconds`` past a visit's newest completion."""
+    idle = micros_between(F.timestamp_micros(F.col("end_us")), clock_value(requests))
+    return F.coalesce(idle >= F.lit(idle_seconds * 1_000_000), F.lit(False))
+
+
+def visit_duration_by_user(requests: DataFrame, idle_seconds: int = 3600,
+                           chunk_seconds: int = 3600) -> DataFrame:
+    """Number and total seconds of closed visits per user and UTC day of the visit's end.
+
+    A visit counts in full for every user among its own requests.
+    """
+    marked = mark_visit_starts(requests, idle_seconds, chunk_seconds)
+    people = (with_session(requests).where(F.col("user_id").isNotNull())
+              .select(SESSION, "id", "user_id").distinct())
+    visitors = marked.join(people, [SESSION, "id"]).select(SESSION, "visit", "user_id").distinct()
+    closed = visit_extents(requests, idle_seconds, chunk_seconds).where(
+        is_closed(requests, idle_seconds))
+    day = F.date_from_unix_date(F.floor(F.col("end_us") / F.lit(86_400_000_000)).cast("int"))
+    return (closed.join(visitors, [SESSION, "visit"]).groupBy("user_id", day.alias("day")).agg(
+        F.count("*").alias("visit_count"),
+        to_seconds(F.sum(F.col("end_us") - F.col("start_us"))).alias("total_seconds")))

@@ -34,13 +34,22 @@ def clock_value(requests: DataFrame) -> Column:
 
 
 def session_bounds(requests: DataFrame) -> DataFrame:
-    """First and last request start, last completion, requests and users."""
-    return with_session(requests).groupBy(SESSION).agg(
-        F.min("created_at").alias("first_created_at"),
-        F.max("created_at").alias("last_created_at"),
-        F.max("completed_at").alias("last_completed_at"),
-        F.count_distinct("id").alias("request_count"),
-        F.count_distinct("user_id").alias("user_count"))
+    """First and last request start, last completion, requests and users.
+
+    Requests and users are counted in two levels each, so no row is repeated
+    before a shuffle and a large session is spread over many tasks.
+    """
+    reqs = with_session(requests)
+    per_request = reqs.groupBy(SESSION, "id").agg(
+        F.min("created_at").alias("_first"), F.max("created_at").alias("_last"),
+        F.max("completed_at").alias("_completed"))
+    extent = per_request.groupBy(SESSION).agg(
+        F.min("_first").alias("first_created_at"), F.max("_last").alias("last_created_at"),
+        F.max("_completed").alias("last_completed_at"), F.count("id").alias("request_count"))
+    users = (reqs.where(F.col("user_id").isNotNull()).select(SESSION, "user_id").distinct()
+             .groupBy(SESSION).agg(F.count("*").alias("user_count")))
+    return extent.join(users, SESSION, "left").withColumn(
+        "user_count", F.coalesce("user_count", F.lit(0)))
 
 
 def session_spans(requests: DataFrame) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagepulse.functions.durations import micros_between
 from usagepulse.operators import sessions as S
 from usagepulse.operators.histogram import (SESSION_DURATION_BOUNDS, histogram_rows,
                                             histogram_wide)
 from usagepulse.operators.segments import session_segments as split_segments
+from usagepulse.operators.segments import visit_duration_by_user as user_visits
 from usagepulse.plans.common import (as_micros, histogram_sql, micros_literal, requests,
                                      table)
 
@@ -126,4 +126,6 @@ def session_segments(spark: SparkSession, root: str, idle_seconds: int = 3600) -
     return split_segments(requests(spark, root), idle_seconds)
 
 
-__all__ = ["micros_between"]
+def visit_duration_by_user(spark: SparkSession, root: str, idle_seconds: int = 3600) -> DataFrame:
+    """How long each user spends on the server per day: their finished visits."""
+    return user_visits(requests(spark, root), idle_seconds)

@@ -18,7 +18,7 @@ from usagepulse.operators.histogram import (RESPONSE_TIME_BOUNDS, SESSION_DURATI
                                             histogram_rows, merge_wide)
 from usagepulse.plans.common import table
 from usagepulse.session import run_folder
-from usagepulse.sinks.changelog import BATCH, read_batches, read_latest, write_changes
+from usagepulse.sinks.changelog import read_latest, write_changes
 from usagepulse.sinks.snapshots import read_snapshots
 from usagepulse.streaming import counters as C, latency as T, sessions as S
 from usagepulse.streaming.snapshot import SnapshotPublisher, prepare_landing
@@ -54,12 +54,12 @@ def stream_hit_counters(spark: SparkSession, root: str, max_files_per_trigger: i
                         output: str | None = None) -> DataFrame:
     """Hit, session-request and per-view hit counters over the two log streams."""
     folder = output or run_folder(spark, "stream_hit_counters")
-    updates = C.hit_counter_updates(
+    updates = C.hit_count_updates(
         stream_relation(spark, root, "historical_events", max_files_per_trigger),
-        stream_relation(spark, root, "http_requests", max_files_per_trigger),
-        _dims(spark, root))
+        stream_relation(spark, root, "http_requests", max_files_per_trigger))
     path = _into_changelog(updates, folder, "counters")
-    return read_latest(spark, path, C.COUNTER_SCHEMA, C.COUNTER_KEYS)
+    counts = read_latest(spark, path, C.COUNT_SCHEMA, C.COUNT_KEYS)
+    return C.counter_values(counts, _dims(spark, root))
 
 
 def stream_server_users(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
@@ -90,10 +90,10 @@ def stream_response_histogram(spark: SparkSession, root: str,
     """View-load latency histogram per label triple, each request counted once."""
     folder = output or run_folder(spark, "stream_response_histogram")
     updates = T.response_histogram_updates(
-        stream_relation(spark, root, "http_requests", max_files_per_trigger),
-        _catalog(spark, root))
+        stream_relation(spark, root, "http_requests", max_files_per_trigger))
     path = _into_changelog(updates, folder, "histogram")
-    wide = read_latest(spark, path, T.WIDE_SCHEMA, L.LABELS)
+    wide = R.label_sheets(read_latest(spark, path, T.WIDE_SCHEMA, ["currentsheet"]),
+                          _catalog(spark, root))
     return histogram_rows(wide, L.LABELS, RESPONSE_TIME_BOUNDS)
 
 
@@ -119,36 +119,33 @@ def stream_labeled_events(spark: SparkSession, root: str,
     return spark.read.schema(rows.schema).parquet(_into_files(rows, folder))
 
 
-def _close_visits(spark: SparkSession, root: str, max_files_per_trigger: int | None,
-                  folder: str, idle_seconds: int, lateness_seconds: int) -> S.VisitCloser:
-    closer = S.VisitCloser(f"{folder}/visits", idle_seconds, lateness_seconds)
+def _keep_visits(spark: SparkSession, root: str, max_files_per_trigger: int | None, folder: str,
+                 idle_seconds: int, histogram: bool) -> S.VisitKeeper:
+    keeper = S.VisitKeeper(f"{folder}/visits", idle_seconds, histogram)
     stream = S.distinct_requests(
         stream_relation(spark, root, "http_requests", max_files_per_trigger))
-    run_available(stream.writeStream.outputMode("append").foreachBatch(closer),
+    run_available(stream.writeStream.outputMode("append").foreachBatch(keeper),
                   f"{folder}/checkpoint")
-    return closer
+    return keeper
 
 
 def stream_session_close(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
-                         output: str | None = None, idle_seconds: int = 3600,
-                         lateness_seconds: int = 0) -> DataFrame:
-    """Visits emitted once the log's clock is ``idle_seconds`` past their end."""
+                         output: str | None = None, idle_seconds: int = 3600) -> DataFrame:
+    """Visits that the log's clock has closed, corrected when late requests arrive."""
     folder = output or run_folder(spark, "stream_session_close")
-    closer = _close_visits(spark, root, max_files_per_trigger, folder, idle_seconds,
-                           lateness_seconds)
-    return read_batches(spark, closer.closed_path, S.CLOSED_SCHEMA).drop(BATCH)
+    return _keep_visits(spark, root, max_files_per_trigger, folder, idle_seconds,
+                        histogram=False).closed_visits(spark)
 
 
 def stream_session_duration_histogram(spark: SparkSession, root: str,
                                       max_files_per_trigger: int | None = None,
-                                      output: str | None = None, idle_seconds: int = 3600,
-                                      lateness_seconds: int = 0) -> DataFrame:
+                                      output: str | None = None, idle_seconds: int = 3600
+                                      ) -> DataFrame:
     """Duration histogram of the visits closed so far (always every bound)."""
     folder = output or run_folder(spark, "stream_session_duration_histogram")
-    closer = _close_visits(spark, root, max_files_per_trigger, folder, idle_seconds,
-                           lateness_seconds)
-    increments = read_batches(spark, closer.histogram_path, S.DURATION_WIDE_SCHEMA)
-    return histogram_rows(merge_wide(increments, [], SESSION_DURATION_BOUNDS), [],
+    wide = _keep_visits(spark, root, max_files_per_trigger, folder, idle_seconds,
+                        histogram=True).duration_histogram(spark)
+    return histogram_rows(merge_wide(wide, [], SESSION_DURATION_BOUNDS), [],
                           SESSION_DURATION_BOUNDS)
 
 

@@ -1,8 +1,8 @@
 """Streaming counters and distinct-user buckets.
 
-``hit_counter_updates`` keeps ``server_hits_total``, ``server_sessions_total``
-and ``hits_total`` per label triple current: events and session-bearing
-requests are tagged by source, deduplicated on (source, id) and counted.
+``hit_count_updates`` deduplicates events and session-bearing requests on
+(source, id) and counts them per content ids.  ``counter_values`` names that small
+result when it is read, so no log row enters a join with a dimension.
 
 ``bucket_user_updates`` keeps distinct users per calendar bucket (and label
 triple): rows are expanded to their month, week, day and hour buckets,
@@ -25,28 +25,35 @@ from usagepulse.operators.sessions import SESSION
 
 ACTOR = "hist_actor_user_id"
 
-COUNTER_SCHEMA = StructType([
-    StructField("metric", StringType()), *[StructField(c, StringType()) for c in LABELS],
+CONTENT_IDS = tuple(EVENT_CONTENT_IDS.values())
+COUNT_KEYS = ("source", *CONTENT_IDS)
+COUNT_SCHEMA = StructType([
+    StructField("source", StringType()), *[StructField(c, LongType()) for c in CONTENT_IDS],
     StructField("value", LongType())])
-COUNTER_KEYS = ("metric", *LABELS)
 
 
-def hit_counter_updates(events: DataFrame, requests: DataFrame,
-                        dims: dict[str, tuple[str, DataFrame]]) -> DataFrame:
-    """Running counter values, one row per (metric, project, workbook, view)."""
-    ids = list(EVENT_CONTENT_IDS.values())
-    ev = events.select(F.lit("event").alias("source"), "id", *ids)
+def hit_count_updates(events: DataFrame, requests: DataFrame) -> DataFrame:
+    """Running counts per source and content ids (columns of ``COUNT_SCHEMA``)."""
+    ev = events.select(F.lit("event").alias("source"), "id", *CONTENT_IDS)
     rq = requests.where(F.col(SESSION).isNotNull()).select(
-        F.lit("request").alias("source"), "id", *[F.lit(None).cast("long").alias(c) for c in ids])
+        F.lit("request").alias("source"), "id",
+        *[F.lit(None).cast("long").alias(c) for c in CONTENT_IDS])
     distinct = ev.unionByName(rq).dropDuplicates(["source", "id"])
-    named = attach_names(distinct, dims)
+    return distinct.groupBy(*COUNT_KEYS).agg(F.count("*").alias("value"))
+
+
+def counter_values(counts: DataFrame, dims: dict[str, tuple[str, DataFrame]]) -> DataFrame:
+    """The counters, one row per (metric, project, workbook, view), from running counts."""
+    events = counts.where(F.col("source") == F.lit("event"))
+    hits = attach_names(events.select(*CONTENT_IDS, "value"), dims).groupBy(*LABELS).agg(
+        F.sum("value").alias("value"))
     blank = [F.lit("").alias(c) for c in LABELS]
-    per_view = F.struct(F.lit("hits_total").alias("metric"), *[F.col(c) for c in LABELS])
-    server = F.struct(F.lit("server_hits_total").alias("metric"), *blank)
-    sessions = F.struct(F.lit("server_sessions_total").alias("metric"), *blank)
-    rows = named.select(F.inline(F.when(F.col("source") == F.lit("event"),
-                                        F.array(server, per_view)).otherwise(F.array(sessions))))
-    return rows.groupBy(*COUNTER_KEYS).agg(F.count("*").alias("value"))
+    totals = [F.struct(F.lit(metric).alias("metric"), *blank, F.coalesce(
+        F.sum(F.when(F.col("source") == F.lit(source), F.col("value"))), F.lit(0)).alias("value"))
+        for metric, source in (("server_hits_total", "event"),
+                               ("server_sessions_total", "request"))]
+    server = counts.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
+    return server.unionByName(hits.select(F.lit("hits_total").alias("metric"), *LABELS, "value"))
 
 
 def bucket_schema(labels: Sequence[str]) -> StructType:
@@ -63,7 +70,7 @@ def bucket_user_updates(events: DataFrame, dims: dict[str, tuple[str, DataFrame]
     labels = list(dims)
     rows = events.where(F.col("created_at").isNotNull()).select(
         "created_at", ACTOR, *[id_col for id_col, _ in dims.values()])
-    named = attach_names(rows, dims) if dims else rows
+    named = attach_names(rows, dims, spread=["created_at", ACTOR]) if dims else rows
     buckets = [F.struct(F.lit(p).alias("period"),
                         period_start(F.col("created_at"), p).alias("period_start"))
                for p in periods]

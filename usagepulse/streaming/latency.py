@@ -1,8 +1,8 @@
 """Streaming view-load latency.
 
-Requests are filtered to completed view loads and deduplicated on id before
-the stream-static join with the catalog, so a request delivered twice is
-observed once per matching catalog view.  The session-user fan-out of the
+Requests are filtered to completed view loads and deduplicated on id, so a
+request delivered twice is observed once per matching catalog view.  The
+histogram is kept per sheet; the catalog labels it when it is read.  The session-user fan-out of the
 batch histogram is not applied: it needs every request of a session, which
 a stream never has.
 """
@@ -15,20 +15,18 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from usagepulse.operators import requests as R
 from usagepulse.operators.histogram import RESPONSE_TIME_BOUNDS, bucket_columns, histogram_wide
-from usagepulse.operators.labels import LABELS
 
 WIDE_SCHEMA = StructType([
-    *[StructField(c, StringType()) for c in LABELS],
+    StructField("currentsheet", StringType()),
     *[StructField(c, LongType()) for c in bucket_columns(RESPONSE_TIME_BOUNDS)],
     StructField("obs_count", LongType()), StructField("obs_sum_us", LongType())])
 
 
-def response_histogram_updates(requests: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Running wide histogram per label triple (columns of ``WIDE_SCHEMA``)."""
+def response_histogram_updates(requests: DataFrame) -> DataFrame:
+    """Running wide histogram per sheet (columns of ``WIDE_SCHEMA``)."""
     loads = R.view_loads(requests)
-    matched = loads.join(R.catalog_labels(catalog), loads["currentsheet"] == F.col("view_url"))
     micros = F.unix_micros("completed_at") - F.unix_micros("created_at")
-    return histogram_wide(matched, LABELS, micros, RESPONSE_TIME_BOUNDS)
+    return histogram_wide(loads, ["currentsheet"], micros, RESPONSE_TIME_BOUNDS)
 
 
 def view_load_rows(requests: DataFrame, catalog: DataFrame) -> DataFrame:

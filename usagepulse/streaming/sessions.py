@@ -1,123 +1,144 @@
-"""Close session visits as requests stream in.
-
-A visit is closed once the log's clock (the newest completion of any request
-seen so far) is at least ``idle`` past the visit's last completion.  Each
-micro-batch:
-
-1. adds its distinct session requests to the *open rows*: the requests of
-   visits not yet closed, kept as one table version per batch;
-2. splits the open rows into visits with the batch splitter (chunked window
-   prefixes, so a long session is spread over many tasks);
-3. appends the visits the clock has closed to the output and their duration
-   histogram to the histogram changelog, and keeps the rest as the next
-   version of the open rows.
-
-Only open visits are re-read, so the work per batch follows the active
-sessions, not the history.  Every write goes to the batch's own partition, so
-a replayed batch replaces its output instead of adding to it.  A request
-that arrives after its own visit was closed starts a new visit;
-``lateness_seconds`` holds visits open that much longer to absorb such rows.
+"""Keep session visits current as requests stream in, in any order of arrival.
+
+A late request can extend, join, split or reopen visits, so a visit is never
+final.  Each micro-batch:
+
+1. adds its session requests to the *request table*, narrow rows partitioned
+   by day of start and batch;
+2. reads back the other requests of the sessions it touched, from the days on
+   which those sessions were active only, and splits them into visits again;
+3. stores these visits as the sessions' new version and, when asked to, the
+   duration histogram of all closed visits;
+4. stores the log's clock, the newest completion of any request so far.
+
+A session's visits are those of its newest version, and the clock tells which
+of them are closed.  Every ``REWRITE_EVERY`` batches a version holds all
+sessions, so readers never go further back than that.  Every write goes to the
+batch's own partitions, and a batch reads only what earlier ones stored, so a
+replayed batch replaces its output instead of adding to it.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DoubleType, LongType, StringType, StructField,
-                               StructType, TimestampType)
+from pyspark.sql.types import (LongType, StringType, StructField, StructType, TimestampType)
 
-from usagepulse.functions.durations import micros_between, to_seconds
 from usagepulse.operators.histogram import (SESSION_DURATION_BOUNDS, bucket_columns,
                                             histogram_wide)
-from usagepulse.operators.segments import mark_visit_starts
+from usagepulse.operators.joins import SALT, with_salts
+from usagepulse.operators.segments import visit_columns, visit_extents
 from usagepulse.operators.sessions import SESSION
 from usagepulse.sinks.changelog import BATCH, read_batches, write_changes
 
-OPEN_SCHEMA = StructType([
+REWRITE_EVERY = 32
+DAY = "day"
+DAY_US = 86_400_000_000
+
+REQUEST_SCHEMA = StructType([
     StructField(SESSION, StringType()), StructField("id", LongType()),
     StructField("created_at", TimestampType()), StructField("completed_at", TimestampType())])
 CLOCK_SCHEMA = StructType([StructField("clock_us", LongType())])
-CLOSED_SCHEMA = StructType([
-    StructField(SESSION, StringType()), StructField("segment_start", TimestampType()),
-    StructField("segment_end", TimestampType()), StructField("request_count", LongType()),
-    StructField("duration_seconds", DoubleType())])
+VISIT_SCHEMA = StructType([
+    StructField(SESSION, StringType()), StructField("start_us", LongType()),
+    StructField("last_us", LongType()), StructField("end_us", LongType()),
+    StructField("request_count", LongType())])
 DURATION_WIDE_SCHEMA = StructType([
     *[StructField(c, LongType()) for c in bucket_columns(SESSION_DURATION_BOUNDS)],
     StructField("obs_count", LongType()), StructField("obs_sum_us", LongType())])
 
 
-
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """The stream side: each request id once, with the columns the closer needs."""
-    return requests.select(*OPEN_SCHEMA.fieldNames()).dropDuplicates(["id"])
+    """The stream side: each request id once, with the columns visits need."""
+    return requests.select(*REQUEST_SCHEMA.fieldNames()).dropDuplicates(["id"])
 
 
-class VisitCloser:
-    """``foreachBatch`` handler that closes visits; all state is under ``folder``."""
+class VisitKeeper:
+    """``foreachBatch`` handler that keeps visits current; all state is under ``folder``."""
 
-    def __init__(self, folder: str, idle_seconds: int = 3600, lateness_seconds: int = 0,
+    def __init__(self, folder: str, idle_seconds: int = 3600, histogram: bool = False,
                  chunk_seconds: int = 3600):
         self.folder = folder.rstrip("/")
-        self.idle_us = idle_seconds * 1_000_000
-        self.hold_us = (idle_seconds + lateness_seconds) * 1_000_000
-        self.idle_seconds = idle_seconds
-        self.chunk_seconds = chunk_seconds
-
-    @property
-    def closed_path(self) -> str:
-        return f"{self.folder}/closed"
-
-    @property
-    def histogram_path(self) -> str:
-        return f"{self.folder}/histogram"
-
-    def _previous(self, spark: SparkSession, name: str, schema: StructType,
-                  batch_id: int) -> DataFrame:
-        return (read_batches(spark, f"{self.folder}/{name}", schema)
-                .where(F.col(BATCH) == F.lit(batch_id - 1)).drop(BATCH))
+        self.idle_seconds, self.chunk_seconds = idle_seconds, chunk_seconds
+        self.histogram = histogram
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch = batch.persist()
         try:
-            self._close(spark, batch, batch_id)
+            self._store(batch.sparkSession, batch, batch_id)
         finally:
             batch.unpersist()
 
-    def _close(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
-        prev_clock = self._previous(spark, "clock", CLOCK_SCHEMA, batch_id)
-        clock_row = prev_clock.unionByName(batch.select(
-            F.unix_micros("completed_at").alias("clock_us"))).agg(
-            F.max("clock_us").alias("clock_us")).first()
-        clock_us = clock_row["clock_us"]
+    def closed_visits(self, spark: SparkSession) -> DataFrame:
+        """The visits that the clock has closed, as of the last finished batch."""
+        last = self._clocks(spark).agg(F.max(BATCH), F.max("clock_us")).first()
+        batch_id = -1 if last[0] is None else last[0]
+        return self._closed(self._visits(spark, batch_id), last[1]).select(*visit_columns())
+
+    def duration_histogram(self, spark: SparkSession) -> DataFrame:
+        """The wide histogram that the newest batch stored."""
+        stored = read_batches(spark, f"{self.folder}/histogram", DURATION_WIDE_SCHEMA)
+        newest = stored.agg(F.max(BATCH)).first()[0]
+        return stored.where(F.col(BATCH) == F.lit(newest)).drop(BATCH)
+
+    def _clocks(self, spark: SparkSession) -> DataFrame:
+        return read_batches(spark, f"{self.folder}/clock", CLOCK_SCHEMA)
+
+    def _closed(self, visits: DataFrame, clock_us: int | None) -> DataFrame:
+        clock = F.lit(clock_us).cast("long")
+        return visits.where(F.col("end_us") + F.lit(self.idle_seconds * 1_000_000) <= clock)
+
+    def _visits(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """Every session's newest visits, as batch ``batch_id`` left them."""
+        base = max(batch_id, 0) // REWRITE_EVERY * REWRITE_EVERY
+        stored = read_batches(spark, f"{self.folder}/versions", VISIT_SCHEMA).where(
+            F.col(BATCH).between(base, batch_id))
+        newest = stored.groupBy(SESSION).agg(F.max(BATCH).alias(BATCH))
+        return stored.join(newest, [SESSION, BATCH]).select(*VISIT_SCHEMA.fieldNames())
+
+    def _earlier_requests(self, spark: SparkSession, days: list[int], batch_id: int) -> DataFrame:
+        schema = StructType([*REQUEST_SCHEMA.fields, StructField(DAY, LongType()),
+                             StructField(BATCH, LongType())])
+        try:
+            stored = spark.read.schema(schema).parquet(f"{self.folder}/requests")
+        except AnalysisException:  # the first batch
+            return spark.createDataFrame([], REQUEST_SCHEMA)
+        return stored.where(F.col(DAY).isin(days) & (F.col(BATCH) < F.lit(batch_id))).select(
+            *REQUEST_SCHEMA.fieldNames())
+
+    def _store(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(F.col(SESSION).isNotNull() & F.col("created_at").isNotNull())
+        day = F.floor(F.unix_micros("created_at") / F.lit(DAY_US))
+        # Sorted ranges keep the files few when a batch covers many days.
+        (rows.withColumn(DAY, day).withColumn(BATCH, F.lit(batch_id).cast("long"))
+         .repartitionByRange("created_at", "id").write
+         .option("partitionOverwriteMode", "dynamic").mode("overwrite")
+         .partitionBy(DAY, BATCH).parquet(f"{self.folder}/requests"))
+
+        touched = rows.select(SESSION).distinct()
+        before = self._visits(spark, batch_id - 1)
+        # At most one number per calendar day of the log.
+        active = F.sequence(F.floor(F.col("start_us") / F.lit(DAY_US)),
+                            F.floor(F.col("last_us") / F.lit(DAY_US)))
+        days = [r[0] for r in before.join(touched, SESSION, "left_semi")
+                .select(F.explode(active)).distinct().collect()]
+        earlier, sessions = with_salts(self._earlier_requests(spark, days, batch_id), touched,
+                                       "id")
+        earlier = earlier.join(sessions, [SESSION, SALT], "left_semi").drop(SALT)
+        visits = visit_extents(earlier.unionByName(rows), self.idle_seconds,
+                               self.chunk_seconds).drop("visit")
+        if batch_id % REWRITE_EVERY == 0:
+            visits = visits.unionByName(before.join(touched, SESSION, "left_anti"))
+        write_changes(visits, batch_id, f"{self.folder}/versions")
+
+        clock_us = (self._clocks(spark).where(F.col(BATCH) < F.lit(batch_id)).select("clock_us")
+                    .unionByName(batch.select(F.unix_micros("completed_at").alias("clock_us")))
+                    .agg(F.max("clock_us")).first()[0])
+        if self.histogram:
+            closed = self._closed(self._visits(spark, batch_id), clock_us)
+            write_changes(histogram_wide(closed, [], F.col("end_us") - F.col("start_us"),
+                                         SESSION_DURATION_BOUNDS),
+                          batch_id, f"{self.folder}/histogram")
         write_changes(spark.createDataFrame([(clock_us,)], CLOCK_SCHEMA), batch_id,
                       f"{self.folder}/clock")
-
-        rows = self._previous(spark, "open", OPEN_SCHEMA, batch_id).unionByName(
-            batch.where(F.col(SESSION).isNotNull()))
-        marked = mark_visit_starts(rows, self.idle_seconds, self.chunk_seconds)
-        visits = marked.groupBy(SESSION, "visit").agg(
-            F.min("created_us").alias("start_us"), F.max("completed_us").alias("end_us"),
-            F.count("*").alias("request_count"))
-        limit = F.lit(clock_us if clock_us is not None else None).cast("long")
-        is_closed = F.coalesce(F.col("end_us") + F.lit(self.hold_us) <= limit, F.lit(False))
-        visits = visits.withColumn("_closed", is_closed).persist()
-        try:
-            closed = visits.where("_closed")
-            start = F.timestamp_micros(F.col("start_us"))
-            end = F.timestamp_micros(F.col("end_us"))
-            write_changes(closed.select(
-                SESSION, start.alias("segment_start"), end.alias("segment_end"), "request_count",
-                to_seconds(micros_between(start, end)).alias("duration_seconds")),
-                batch_id, self.closed_path)
-            micros = F.col("end_us") - F.col("start_us")
-            write_changes(histogram_wide(closed, [], micros, SESSION_DURATION_BOUNDS),
-                          batch_id, self.histogram_path)
-            still_open = marked.join(visits.where(~F.col("_closed")).select(SESSION, "visit"),
-                                     [SESSION, "visit"], "left_semi")
-            write_changes(still_open.select(
-                SESSION, "id", F.timestamp_micros("created_us").alias("created_at"),
-                F.timestamp_micros("completed_us").alias("completed_at")),
-                batch_id, f"{self.folder}/open")
-        finally:
-            visits.unpersist()
