@@ -8,8 +8,6 @@ final regrouping by names handle a few thousand rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +41,3 @@ def session_requests(requests: DataFrame) -> DataFrame:
 def distinct_sessions(requests: DataFrame) -> DataFrame:
     """One row: distinct non-NULL session ids."""
     return requests.agg(F.count_distinct("vizql_session").alias("value"))
-
-
-def label_columns(labels: Sequence[str]) -> list[Column]:
-    return [F.col(label) for label in labels]
