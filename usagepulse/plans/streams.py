@@ -159,7 +159,8 @@ def stream_metrics_snapshot(spark: SparkSession, root: str,
     folder = output or run_folder(spark, "stream_metrics_snapshot")
     extract, samples = f"{folder}/extract", f"{folder}/samples"
     prepare_landing(spark, extract)
-    for relation in ("http_requests", "historical_events"):
+    # Events first: a snapshot is dated by the newest event.
+    for relation in ("historical_events", "http_requests"):
         stream = stream_relation(spark, root, relation, max_files_per_trigger).dropDuplicates(
             ["id"])
         publisher = SnapshotPublisher(relation, extract, root, samples, prefix)
