@@ -14,7 +14,9 @@ bands, and texts that share a band meet in a bucket.  A task compares all texts
 bucket by exact multiset overlap and returns only which of them are connected, one
 row per text and never all pairs.  A large bucket is dealt to blocks, differently for
 each band; each block then sends on leaders that resemble all its texts, and every
-two blocks of leaders are compared in the same way.  Connected texts form classes.
+two blocks of leaders are compared in the same way.  As 1 - overlap is a metric, the
+leaders' overlap also tells which followers of theirs can still be alike; those are
+compared too, unless their classes are connected already.  Connected texts form classes.
 """
 
 from __future__ import annotations
@@ -148,26 +150,80 @@ def overlaps(texts: pa.Array, width: int = 5) -> np.ndarray:
     return shared / np.maximum(size[:, None] + size - shared, 1)
 
 
-def _connect(rows: pd.DataFrame, width: int, threshold: float) -> pd.DataFrame:
-    """Each text of a block with the first text it is connected to; ``leads`` marks leaders."""
-    rows = rows.sort_values("_text")
-    alike = overlaps(pa.array(rows["text"], pa.large_string()), width)
-    linked = alike >= threshold
-    root = np.full(len(rows), -1)
-    for k in range(len(rows)):
+def _roots(linked: np.ndarray) -> np.ndarray:
+    """For each row the first row it is connected to."""
+    root = np.full(len(linked), -1)
+    for k in range(len(linked)):
         reached = np.array([k] if root[k] < 0 else [], int)
         while len(reached):
             root[reached] = k
             reached = np.flatnonzero(linked[reached].any(axis=0) & (root < 0))
-    leads, spoken = np.zeros(len(rows), bool), np.zeros(len(rows), bool)
-    for k in range(len(rows)) if rows["blocks"].iloc[0] > 1 else ():
-        if not spoken[k]:
-            leads[k] = True
-            spoken |= alike[k] >= FOLLOW
+    return root
+
+
+def _connect(rows: pd.DataFrame, width: int, threshold: float) -> pd.DataFrame:
+    """Each text of a block with the first text it is connected to.
+
+    In a bucket of several blocks, ``_speaker`` is the leader that speaks for the text,
+    ``apart`` its distance from it and ``reach`` the largest distance in the leader's group.
+    """
+    rows = rows.sort_values("_text")
+    alike = overlaps(pa.array(rows["text"], pa.large_string()), width)
+    root, several = _roots(alike >= threshold), rows["blocks"].iloc[0] > 1
+    speaker, apart = np.full(len(rows), -1), np.zeros(len(rows))
+    for k in range(len(rows)) if several else ():
+        if speaker[k] < 0:
+            follows = (speaker < 0) & (alike[k] >= FOLLOW)
+            follows[k] = True
+            speaker[follows], apart[follows] = k, 1 - alike[k][follows]
+    apart[speaker == np.arange(len(rows))] = 0
+    reach = np.zeros(len(rows))
+    np.maximum.at(reach, speaker, apart)
     text = rows["_text"].to_numpy()
-    found = pd.DataFrame({"band": rows["band"].to_numpy(), "_text": text,
-                          "_leader": text[root], "leads": leads})
-    return found[leads | (root != np.arange(len(rows)))]
+    found = pd.DataFrame({
+        "band": rows["band"].to_numpy(), "_block": rows["_block"].to_numpy(), "_text": text,
+        "_leader": text[root], "_speaker": text[speaker] if several else None,
+        "apart": apart, "reach": reach[speaker]})
+    return found if several else found[root != np.arange(len(rows))]
+
+
+def _compare_leaders(rows: pd.DataFrame, width: int, threshold: float) -> pd.DataFrame:
+    """Connected leaders, and with ``least`` those of which only followers can be alike.
+
+    ``least`` and ``least_other`` are the distances from ``_text`` and ``_leader`` at which
+    followers can be alike.
+    """
+    rows = rows.sort_values("_text")
+    alike = overlaps(pa.array(rows["text"], pa.large_string()), width)
+    root, text, reach = _roots(alike >= threshold), *(rows[c].to_numpy() for c in ("_text", "reach"))
+    block, part = rows["_block"].to_numpy(), rows["_part"].to_numpy()
+    beyond = threshold - alike - 1e-6
+    open_pairs = ((beyond <= reach[:, None] + reach) & (root[:, None] != root)
+                  & (block[:, None] != block))
+    if rows["_low"].iloc[0] != rows["_high"].iloc[0]:
+        open_pairs &= part[:, None] != part  # the others meet in their own part's task
+    one, other = np.nonzero(np.triu(open_pairs))
+    moved = np.flatnonzero(root != np.arange(len(rows)))
+    none = np.full(len(moved), np.nan)
+    return pd.DataFrame({
+        "band": rows["band"].iloc[0], "_text": np.concatenate([text[moved], text[one]]),
+        "_leader": np.concatenate([text[root[moved]], text[other]]),
+        "least": np.concatenate([none, beyond[one, other] - reach[other]]),
+        "least_other": np.concatenate([none, beyond[one, other] - reach[one]]),
+        "open": np.arange(len(moved) + len(one)) >= len(moved)})
+
+
+def _compare_followers(rows: pd.DataFrame, width: int, threshold: float) -> pd.DataFrame:
+    """The classes of two leaders if any of their followers are alike."""
+    sides = [rows["text"][rows["second"] == k].to_list() for k in (False, True)]
+    step = BLOCK // 2
+    for i in range(0, len(sides[0]), step):
+        for j in range(0, len(sides[1]), step):
+            left, right = sides[0][i:i + step], sides[1][j:j + step]
+            alike = overlaps(pa.array(left + right, pa.large_string()), width)
+            if (alike[:len(left), len(left):] >= threshold).any():
+                return rows[["_class", "_other_class"]].iloc[:1]
+    return rows[["_class", "_other_class"]].iloc[:0]
 
 
 def _verify(batches: Iterator[pa.RecordBatch], width: int,
@@ -208,8 +264,8 @@ def _blocks(size: str, share: int = 1) -> Column:
                       F.ceil(F.col("bytes") * share / BLOCK_BYTES)).cast("int")
 
 
-def _linked(texts: DataFrame, docs: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Connected texts: links whose components are those of all similar pairs that met."""
+def _connected(texts: DataFrame, docs: DataFrame, width: int, threshold: float) -> DataFrame:
+    """``_text`` and ``_class`` of linked texts: the components of all similar pairs that met."""
     banded = texts.select("_text", "bytes", F.explode("bands").alias("band"))
     # a group of copies shares most of its bands; buckets of the same texts count once
     shared = (banded.groupBy("band")
@@ -231,31 +287,62 @@ def _linked(texts: DataFrame, docs: DataFrame, width: int, threshold: float) ->
                           & F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
                 .groupBy("_text").agg(F.first("text").alias("text"))).checkpoint()
 
-    schema = "band long, _text binary, _leader binary, leads boolean"
-    connect = lambda block: _connect(block, width, threshold)
     first = (met.join(contents, "_text")
-             .groupBy("band", F.pmod(F.xxhash64("_text", "band"), "blocks").alias("_block"))
-             .applyInPandas(connect, schema).checkpoint())
+             .withColumn("_block", F.pmod(F.xxhash64("_text", "band"), "blocks"))
+             .groupBy("band", "_block")
+             .applyInPandas(lambda block: _connect(block, width, threshold),
+                            "band long, _block long, _text binary, _leader binary, "
+                            "_speaker binary, apart double, reach double").checkpoint())
     # leaders of a bucket's blocks: every two parts of them meet in one task
-    heads = first.where("leads").select("band", "_text").join(
+    heads = first.where("_speaker = _text").select("band", "_block", "_text", "reach").join(
         texts.select("_text", "bytes"), "_text")
     parts = heads.groupBy("band").agg(F.count("*").alias("size"), F.sum("bytes").alias("bytes")
                                       ).select("band", _blocks("size", 2).alias("parts"))
     part = F.pmod(F.xxhash64("_text"), "parts").cast("int")
-    tiles = (heads.select("band", "_text").join(parts, "band")
-             .select("band", "_text", F.lit(1).alias("blocks"), part.alias("_part"),
+    tiles = (heads.drop("bytes").join(parts, "band")
+             .select("band", "_block", "_text", "reach", part.alias("_part"),
                      F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("_other"))
              .withColumn("_low", F.least("_part", "_other"))
              .withColumn("_high", F.greatest("_part", "_other")))
     second = (tiles.join(contents, "_text").groupBy("band", "_low", "_high")
-              .applyInPandas(connect, schema))
+              .applyInPandas(lambda tile: _compare_leaders(tile, width, threshold),
+                             "band long, _text binary, _leader binary, least double, "
+                             "least_other double, open boolean").checkpoint())
 
     other = contents.select(F.col("_text").alias("_leader"), F.col("text").alias("_other"))
     pairs = (two.join(contents, "_text").join(other, "_leader")
              .select("_text", "_leader", "text", "_other")
              .mapInArrow(lambda b: _verify(b, width, threshold), "_text binary, _leader binary"))
-    return (first.union(second).where(F.col("_text") != F.col("_leader"))
-            .select("_text", "_leader").distinct().union(pairs))
+    near = first.select("_text", "_leader").union(
+        second.where("not open").select("_text", "_leader"))
+    labels = _components(near.where(F.col("_text") != F.col("_leader")).distinct().union(pairs))
+
+    # followers of leaders whose classes are still apart
+    label = lambda name, to: labels.select(F.col("_text").alias(name), F.col("_class").alias(to))
+    apart = (second.where("open").join(label("_text", "_class"), "_text", "left")
+             .join(label("_leader", "_other_class"), "_leader", "left")
+             .withColumn("_class", F.coalesce("_class", "_text"))
+             .withColumn("_other_class", F.coalesce("_other_class", "_leader"))
+             .where(F.col("_class") != F.col("_other_class")).checkpoint())
+    if apart.isEmpty():
+        return labels
+    side = lambda leader, least, second: F.struct(
+        F.col(leader).alias("_speaker"), F.col(least).alias("least"), F.lit(second).alias("second"))
+    groups = apart.select("band", F.col("_text").alias("_one"), F.col("_leader").alias("_two"),
+                          "_class", "_other_class", F.inline(F.array(
+                              side("_text", "least", False), side("_leader", "least_other", True))))
+    merged = _components(
+        groups.join(first.select("band", "_speaker", "_text", F.col("apart").alias("_apart")),
+                    ["band", "_speaker"]).where("_apart >= least")
+        .join(contents, "_text").groupBy("band", "_one", "_two")
+        .applyInPandas(lambda pair: _compare_followers(pair, width, threshold),
+                       "_class binary, _other_class binary")
+        .distinct().toDF("_text", "_leader"))
+    # a leader may have had no link so far, and so no label
+    merged = merged.toDF("_class", "_merged")
+    known = labels.union(merged.select("_class", "_class")).distinct()
+    return known.join(merged, "_class", "left").select(
+        "_text", F.coalesce("_merged", "_class").alias("_class"))
 
 
 def _classes(docs: DataFrame, width: int, threshold: float) -> tuple[DataFrame, DataFrame]:
@@ -268,7 +355,7 @@ def _classes(docs: DataFrame, width: int, threshold: float) -> tuple[DataFrame,
     texts = signed.groupBy("_text").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"),
         F.first("bands").alias("bands"), F.first("bytes").alias("bytes")).checkpoint()
-    labels = _components(_linked(texts, docs, width, threshold))
+    labels = _connected(texts, docs, width, threshold)
     labelled = texts.select("_text", "first_id", "copies").join(labels, "_text", "left").withColumn(
         "_class", F.coalesce("_class", "_text"))
     kept = labelled.groupBy("_class").agg(
