@@ -8,10 +8,11 @@ unit reads the classes and predicts the next one.  It is trained in numpy by
 truncated backpropagation: its state is carried from window to window while
 gradients stop at the window's edge.
 
-Word counts cover every training document: frequent words are looked up in a bounded
-table inside the tasks, all others are joined by shuffle.  Only the recurrent
-unit and the classes are fitted on a sample of at most ``sample_rows`` training
-documents.  Documents are scored whole, many side by side, each from its first word
+Everything is learned from every training document.  Frequent words are looked up in
+a bounded table inside the tasks, all others are joined by shuffle.  The words that
+precede each frequent word are counted by a Spark aggregation.  The recurrent unit is
+trained in ``ROUNDS``: in each, every task goes on from the same weights over its own
+share of the documents, and the weights are averaged by the tokens read.  Documents are scored whole, many side by side, each from its first word
 to its end with its state carried along.
 
 Words are what stands between ASCII white space, A-Z in lower case.  Null texts count
@@ -35,8 +36,11 @@ FREQUENT = 1 << 16
 CLASSES = 96  # of frequent words; the rest and the end come on top
 REST, END = CLASSES, CLASSES + 1
 HIDDEN = 32
-WINDOW, STREAMS = 24, 64
-LEAST_STEPS = 300  # a small sample is read more often
+CONTEXTS = 48  # most frequent words that are told apart before a word
+WINDOW, STREAMS, MOST_STREAMS = 24, 64, 256
+ROUNDS = 4
+LEAST_STEPS = 75  # in a round; few documents are read more often
+TASK_TOKENS = 1 << 18  # fewer than this do not get a training task of their own
 END_HASH = np.uint64(0x5D1F_0E2A_77C3_91B5)
 
 
@@ -73,15 +77,27 @@ class Vocabulary:
         at = np.minimum(np.searchsorted(self.words, keys), len(self.words) - 1)
         return np.where(self.words[at] == keys, at, -1)
 
-    def group(self, hashes: np.ndarray, rounds: int = 12, contexts: int = 48) -> None:
+    def contexts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How often each of the most frequent words, or any other, precedes each word."""
+        leading = np.full(len(self.words) + 1, CONTEXTS)
+        leading[np.argsort(-self.counts)[:CONTEXTS]] = np.arange(len(self.words))[:CONTEXTS]
+        found = np.zeros(len(self.words) * (CONTEXTS + 1), np.int64)
+        for batch in batches:
+            at = self.place(_tokens(batch["text"])[0])
+            for step in (1, 2, 3):
+                now, before = at[step:], at[:-step]
+                cell = now * (CONTEXTS + 1) + leading[before]
+                cells, n = np.unique(cell[now >= 0], return_counts=True)
+                found[cells] += n
+        cells = np.flatnonzero(found)
+        yield pa.record_batch([pa.array(cells, pa.int32()), pa.array(found[cells])], ["cell", "n"])
+
+    def group(self, training: DataFrame, rounds: int = 12) -> None:
         """Classes by k-means over the most frequent words that precede each word."""
-        at = self.place(hashes)
-        leading = np.full(len(self.words) + 1, contexts)
-        leading[np.argsort(-self.counts)[:contexts]] = np.arange(len(self.words))[:contexts]
-        profile = np.zeros((len(self.words), contexts + 1), np.float32)
-        for step in (1, 2, 3):
-            now, before = at[step:], at[:-step]
-            np.add.at(profile, (now[now >= 0], leading[before[now >= 0]]), 1)
+        counted = (training.mapInArrow(self.contexts, "cell int, n long")
+                   .groupBy("cell").agg(F.sum("n").alias("n")).orderBy("cell").toArrow())
+        profile = np.zeros((len(self.words), CONTEXTS + 1), np.float32)
+        profile.reshape(-1)[counted["cell"].to_numpy()] = counted["n"].to_numpy()
         profile = np.sqrt(profile / np.maximum(profile.sum(1, keepdims=True), 1))
         profile *= np.sqrt(1 - 1 / (1 + profile.sum(1, keepdims=True)))
         order = np.argsort(-self.counts)
@@ -141,6 +157,7 @@ class RecurrentUnit:
     def _window(self, classes: np.ndarray, state: np.ndarray) -> tuple[dict, np.ndarray]:
         """Gradients over one window; classes[:, t] predicts classes[:, t + 1]."""
         grads, steps = {k: np.zeros_like(w) for k, w in self.weights.items()}, []
+        read = []
         for t in range(classes.shape[1] - 1):
             # after the end of a text the state starts anew
             state = state * (classes[:, t] != END)[:, None]
@@ -156,27 +173,30 @@ class RecurrentUnit:
             to_new = back * (1 - keep) * (1 - new**2)
             to_keep = back * (before - new) * keep * (1 - keep)
             to_reset = to_new * old[:, 2 * HIDDEN:] * reset * (1 - reset)
-            np.add.at(grads["read"], seen, np.concatenate([to_keep, to_reset, to_new], 1))
+            read.append((seen, np.concatenate([to_keep, to_reset, to_new], 1)))
             to_old = np.concatenate([to_keep, to_reset, to_new * reset], 1)
             grads["state"] += before.T @ to_old
             back = (back * keep + to_old @ self.weights["state"].T) * (seen != END)[:, None]
+        seen, errors = map(np.concatenate, zip(*read))
+        grads["read"] = (np.arange(CLASSES + 2)[:, None] == seen).astype(np.float32) @ errors
         return grads, state
 
-    def train(self, classes: np.ndarray, passes: int = 2, rate: float = 0.005) -> None:
-        """Adam over parallel streams of one long class sequence."""
-        length = (len(classes) - 1) // STREAMS
+    def train(self, classes: np.ndarray, turn: int, rate: float = 0.005) -> None:
+        """Adam over parallel streams of one long class sequence, in round ``turn``."""
+        count = min(max(STREAMS, len(classes) // (WINDOW * LEAST_STEPS)), MOST_STREAMS)
+        length = (len(classes) - 1) // count
         if length < 1:
             return
-        streams = np.stack([classes[k * length:(k + 1) * length + 1] for k in range(STREAMS)])
+        streams = np.stack([classes[k * length:(k + 1) * length + 1] for k in range(count)])
         moments = {k: (np.zeros_like(w), np.zeros_like(w)) for k, w in self.weights.items()}
         starts, count = range(0, length, WINDOW), 0
-        passes = max(passes, LEAST_STEPS // len(starts))
+        passes = max(1, LEAST_STEPS // len(starts))
         for _ in range(passes):
-            state = np.zeros((STREAMS, HIDDEN), np.float32)
+            state = np.zeros((len(streams), HIDDEN), np.float32)
             for start in starts:
                 count += 1
                 grads, state = self._window(streams[:, start:start + WINDOW + 1], state)
-                speed = rate * (1 - count / (passes * len(starts) + 1))
+                speed = rate * (1 - (turn + count / (passes * len(starts) + 1)) / ROUNDS)
                 for name, grad in grads.items():
                     grad = np.clip(grad, -1, 1)
                     mean, square = moments[name]
@@ -202,7 +222,44 @@ class RecurrentUnit:
         return result
 
 
-def score_documents(docs: DataFrame, learned: Column, sample_rows: int = 3000) -> DataFrame:
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for all: the tokens read and the weights averaged by them."""
+    tokens, total = 0, 0.0
+    for batch in batches:
+        for n, weights in zip(batch["tokens"].to_pylist(), batch["weights"].to_pylist()):
+            tokens, total = tokens + n, total + n * np.frombuffer(weights, np.float64)
+    if tokens:
+        yield pa.record_batch([pa.array([tokens]), pa.array([(total / tokens).tobytes()])],
+                              ["tokens", "weights"])
+
+
+def train_unit(training: DataFrame, vocabulary: Vocabulary) -> RecurrentUnit:
+    """A recurrent unit trained on every document, each in one of the rounds."""
+    unit = RecurrentUnit()
+    tasks = max(1, vocabulary.tokens // TASK_TOKENS)
+    for turn in range(ROUNDS):
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            classes = np.concatenate([np.zeros(0, np.int16), *(
+                vocabulary.class_of(vocabulary.place(_tokens(b["text"])[0])).astype(np.int16)
+                for b in batches)])
+            unit.train(classes, turn)
+            flat = np.concatenate([w.ravel() for w in unit.weights.values()]).astype(np.float64)
+            yield pa.record_batch([pa.array([len(classes)]), pa.array([flat.tobytes()])],
+                                  ["tokens", "weights"])
+
+        schema = "tokens long, weights binary"
+        share = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == turn).select("text")
+        learned = (share.coalesce(tasks).mapInArrow(learn, schema)
+                   .repartition(16).mapInArrow(_average, schema).toArrow())
+        for batch in _average(learned.to_batches()):
+            flat, start = np.frombuffer(batch["weights"][0].as_py(), np.float64), 0
+            for name, old in unit.weights.items():
+                unit.weights[name] = flat[start:start + old.size].reshape(old.shape).astype(np.float32)
+                start += old.size
+    return unit
+
+
+def score_documents(docs: DataFrame, learned: Column) -> DataFrame:
     """Per document: token counts, a unigram base score and the model's log10 probability.
 
     ``learned``, a condition on ``doc_id``, selects the training documents.  The base
@@ -213,12 +270,9 @@ def score_documents(docs: DataFrame, learned: Column, sample_rows: int = 3000) -
     training = rows.where(learned)
     counts = (training.select("text").mapInArrow(_count, "word long, n long")
               .groupBy("word").agg(F.sum("n").alias("n")).checkpoint())
-    vocabulary, unit = Vocabulary(counts), RecurrentUnit()
-    drawn = training.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    sample = training.join(F.broadcast(drawn.distinct()), "doc_id").select("text").limit(sample_rows)
-    hashes, _ = _tokens(sample.toArrow()["text"].combine_chunks())
-    vocabulary.group(hashes)
-    unit.train(vocabulary.class_of(vocabulary.place(hashes)))
+    vocabulary = Vocabulary(counts)
+    vocabulary.group(training.select("text"))
+    unit = train_unit(training, vocabulary)
     shares, rest = vocabulary.shares()
     known = np.log10(vocabulary.counts + 0.5)
 
