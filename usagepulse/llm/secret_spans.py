@@ -10,8 +10,9 @@ more key characters, mixing letters and digits, in a sensitive context: one of
 ``SENSITIVE`` occurs in the ``CONTEXT`` characters before it.  Its novelty is
 what it adds to a zstandard frame whose dictionary holds common identifiers and
 the text around the candidate.  Names, paths and repeated values are cheap to
-describe with that dictionary; a random key costs nearly its full entropy.  A
-candidate that adds at least ``NOVELTY`` bytes per character is reported.
+describe with that dictionary; a random key costs nearly its full entropy, which is
+4 bits per character for hex digits, 5 for base32 and 6 for base64.  A candidate that
+adds at least ``NOVELTY`` of its alphabet's entropy is reported.
 
 Spans are in code points, the end is exclusive, and novel spans never overlap
 those of the other kinds.  Null and empty texts have no spans.
@@ -38,7 +39,8 @@ SENSITIVE = re.compile(r"secret|token|key|passw|pwd|credential|auth|bearer|priva
                        re.IGNORECASE | re.ASCII)
 CONTEXT = 64  # characters before a candidate that can make it sensitive
 AROUND = 256  # characters on both sides that go into the dictionary
-NOVELTY = 0.7
+NOVELTY = 14 / 15  # 0.7 bytes per character of base64
+ALPHABETS = ((re.compile(r"[0-9A-F]+=*|[0-9a-f]+=*"), 4), (re.compile(r"[A-Z2-7]+=*|[a-z2-7]+=*"), 5))
 # Names that surround or resemble keys in ordinary code and prose.
 IDENTIFIERS = b"""
 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 access_token refresh_token
@@ -51,13 +53,14 @@ request response headers content-type user-agent session_id created_at updated_a
 
 
 def _novelty(text: str, start: int, end: int) -> float:
-    """Bytes per character that text[start:end] adds to a frame primed with its surroundings."""
+    """What text[start:end] adds to a frame primed with its surroundings, by its full entropy."""
     around = text[max(0, start - AROUND):start] + text[end:end + AROUND]
     primed = zstandard.ZstdCompressionDict(IDENTIFIERS + around.encode(errors="replace"),
                                            dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     packer = zstandard.ZstdCompressor(level=3, dict_data=primed, write_content_size=False)
     value = text[start:end].encode()
-    return (len(packer.compress(value)) - len(packer.compress(b""))) / len(value)
+    bits = next((b for letters, b in ALPHABETS if letters.fullmatch(text, start, end)), 6)
+    return (len(packer.compress(value)) - len(packer.compress(b""))) * 8 / bits / len(value)
 
 
 def find_spans(text: str) -> list[tuple[int, int, str]]:
