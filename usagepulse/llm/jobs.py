@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagepulse.llm import (decontamination, language_model, near_duplicates, packing,
-                            secret_spans, sharding, toxicity)
+                            secret_spans, sharding, source_divergence, spelling, toxicity)
+from usagepulse.llm import token_counts as counting
 
 
 def word_tokenizer() -> str:
@@ -73,3 +74,23 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     scored = language_model.score_documents(docs, ~held_out(1, 5))
     return scored.select("doc_id", held_out(1, 5).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of seven letters or more, each with its frequent spelling.
+
+    One in 31 pairs of document and word first loses a letter, so that the corpus holds
+    spelling errors whose correction is known.
+    """
+    return spelling.spelling_variants(read_table(spark, folder, "documents"), drop_every=31)
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ in their words."""
+    return source_divergence.source_divergences(read_table(spark, folder, "documents"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-level tokens of each document; the tokenizer lies in ``$TOKENIZER_DIR``."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return counting.count_tokens(read_table(spark, folder, "documents"), tokenizer)
