@@ -145,9 +145,11 @@ def fit(docs: DataFrame, labels: DataFrame, learned: Column, sample_rows: int =
             .withColumn("_fold", F.pmod(order, F.lit(4))))
     counted = rows.where("_fold > 0").select("text", "toxic").mapInArrow(
         _count, "pair long, word long, toxic long, ordinary long")
-    model = ToxicityModel(counted.groupBy("pair").agg(
+    pairs = counted.groupBy("pair").agg(
         F.first("word").alias("word"), F.sum("toxic").alias("toxic"),
-        F.sum("ordinary").alias("ordinary")).persist())
+        F.sum("ordinary").alias("ordinary")).persist()
+    model = ToxicityModel(pairs)
+    pairs.unpersist()
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,9 +173,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
     """The documents, with all their columns, that score below ``threshold``."""
-    @F.pandas_udf("double")
-    def score(texts):
-        import pandas as pd
-        return pd.Series(model.score(pa.array(texts, pa.string(), from_pandas=True)))
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.score(batch["text"]) < threshold))
 
-    return docs.where(score("text") < threshold)
+    return docs.mapInArrow(keep, docs.schema)
