@@ -138,14 +138,18 @@ RESPONSE_TIME_SINCE_SQL = histogram_sql(
           AND completed_at <= clock""",
     RESPONSE_TIME_BOUNDS, "obs.project, obs.workbook, obs.view")
 
+# Completed view loads, once per matching catalog view with a project.
+UNFANNED_OBSERVATIONS_SQL = f"""
+    SELECT c.project_name AS project, c.workbook_name AS workbook, c.view_name AS view,
+           r.created_at, epoch_us(r.completed_at) - epoch_us(r.created_at) AS d_us
+    FROM (SELECT DISTINCT * FROM http_requests) r JOIN ({CATALOG_SQL}) c
+      ON r.currentsheet = c.view_url
+    WHERE r.action IN ('bootstrapSession', 'show') AND c.project_name IS NOT NULL
+      AND r.completed_at IS NOT NULL
+"""
+
 RESPONSE_TIME_SECONDS_UNFANNED_SQL = histogram_sql(
-    f"""SELECT c.project_name AS project, c.workbook_name AS workbook, c.view_name AS view,
-               epoch_us(r.completed_at) - epoch_us(r.created_at) AS d_us
-        FROM (SELECT DISTINCT * FROM http_requests) r JOIN ({CATALOG_SQL}) c
-          ON r.currentsheet = c.view_url
-        WHERE r.action IN ('bootstrapSession', 'show') AND c.project_name IS NOT NULL
-          AND r.completed_at IS NOT NULL""",
-    RESPONSE_TIME_BOUNDS, "obs.project, obs.workbook, obs.view")
+    UNFANNED_OBSERVATIONS_SQL, RESPONSE_TIME_BOUNDS, "obs.project, obs.workbook, obs.view")
 
 # Default window: requests started during the last seven days of the log.
 ROWS_SINCE_SQL = """

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagepulse.operators import sessions as S
+from usagepulse.operators.concurrency import open_by_hour
 from usagepulse.operators.histogram import (SESSION_DURATION_BOUNDS, histogram_rows,
                                             histogram_wide)
 from usagepulse.operators.segments import session_segments as split_segments
 from usagepulse.operators.segments import visit_duration_by_user as user_visits
+from usagepulse.operators.segments import visit_extents
 from usagepulse.plans.common import (as_micros, histogram_sql, micros_literal, requests,
                                      table)
 
@@ -129,3 +131,9 @@ def session_segments(spark: SparkSession, root: str, idle_seconds: int = 3600) -
 def visit_duration_by_user(spark: SparkSession, root: str, idle_seconds: int = 3600) -> DataFrame:
     """How long each user spends on the server per day: their finished visits."""
     return user_visits(requests(spark, root), idle_seconds)
+
+
+def concurrent_visits_by_hour(spark: SparkSession, root: str, idle_seconds: int = 3600
+                              ) -> DataFrame:
+    """Visits open in every UTC hour, and the most open at one moment of it."""
+    return open_by_hour(visit_extents(requests(spark, root), idle_seconds))

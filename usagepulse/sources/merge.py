@@ -42,6 +42,12 @@ def merged_batches(spark: SparkSession, path: str) -> set[int]:
     return {r.batch for r in log.distinct().collect()}
 
 
+def log_merged(spark: SparkSession, path: str, number: int) -> None:
+    """Note that a batch is in the table at ``path``."""
+    spark.createDataFrame([(int(number),)], LOG_SCHEMA).write.mode("append").parquet(
+        f"{path}/_merged")
+
+
 def _stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     full = StructType([*schema.fields, StructField(BATCH, LongType()),
                        StructField(BUCKET, LongType())])
@@ -80,8 +86,7 @@ def _apply(spark: SparkSession, batch: DataFrame, number: int, path: str,
     merged = merged.checkpoint()
     (merged.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
      .partitionBy(BUCKET).parquet(f"{path}/data"))
-    spark.createDataFrame([(int(number),)], LOG_SCHEMA).write.mode("append").parquet(
-        f"{path}/_merged")
+    log_merged(spark, path, number)
 
 
 def merge_batches(spark: SparkSession, batches: Iterable[tuple[int, DataFrame]], path: str,
