@@ -8,6 +8,8 @@ final regrouping by names handle a few thousand rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,13 +26,18 @@ def hits_by_labels(events: DataFrame, dims: dict[str, tuple[str, DataFrame]],
     """Distinct event ids per label tuple (and optional extra keys)."""
     extra_keys = extra_keys or {}
     id_cols = [id_col for id_col, _ in dims.values()]
-    labels = list(dims)
     distinct = (events.select("id", *id_cols, *[c.alias(n) for n, c in extra_keys.items()])
                 .dropDuplicates(["id"]))
     per_ids = distinct.groupBy(*extra_keys, *id_cols).agg(F.count("*").alias("value"))
+    return label_counts(per_ids, dims, list(extra_keys))
+
+
+def label_counts(per_ids: DataFrame, dims: dict[str, tuple[str, DataFrame]],
+                 extra_keys: Sequence[str] = ()) -> DataFrame:
+    """Counts (``value``) per content ids, added up per label tuple (and extra keys)."""
     named = attach_names(per_ids, dims)
-    return (named.groupBy(*extra_keys, *labels).agg(F.sum("value").cast("long").alias("value"))
-            .select(*extra_keys, *labels, "value"))
+    return (named.groupBy(*extra_keys, *dims).agg(F.sum("value").cast("long").alias("value"))
+            .select(*extra_keys, *dims, "value"))
 
 
 def session_requests(requests: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from usagepulse.operators import sessions as S, traffic
 from usagepulse.operators.histogram import (RESPONSE_TIME_BOUNDS, SESSION_DURATION_BOUNDS,
                                             histogram_rows, histogram_wide, merge_wide)
 from usagepulse.operators.labels import LABELS, hist_dims
+from usagepulse.operators.reductions import EVENTS, REQUESTS, response_time_wide
 from usagepulse.plans.audience import USERS_COUNT_SQL
 from usagepulse.plans.traffic import HITS_TOTAL_SQL
 from usagepulse.plans.common import (events, micros_literal, requests, resolve_as_of, table,
@@ -26,6 +27,7 @@ from usagepulse.plans.common import (events, micros_literal, requests, resolve_a
 from usagepulse.session import run_folder
 from usagepulse.sinks.exposition import exposition_lines as render_lines, write_exposition
 from usagepulse.sinks.snapshots import read_snapshots, write_snapshot
+from usagepulse.sinks.tables import write_table
 from usagepulse.sources.repository import register_views
 
 DAY_US = 86_400_000_000
@@ -46,26 +48,38 @@ def snapshot_samples(spark: SparkSession, root: str, as_of_us: int, prefix: str
                      dims_root: str | None = None) -> DataFrame:
     """Every metric of one poll at ``as_of_us``, as samples.
 
-    The two logs are read from ``root`` and the dimensions from
+    Each log at ``root`` is read once and reduced to a table below the shared
+    folder, which feeds all of its metrics.  The dimensions come from
     ``dims_root`` (by default the same folder).
     """
+    folder = run_folder(spark, "reductions")
+    # repeated deliveries are exact copies: distinct() hashes them away, without a sort
+    reduced = [write_table(reduction.of(log.distinct()), f"{folder}/{name}")
+               for name, reduction, log in (
+                   ("events", EVENTS, events(spark, root).select("id", "created_at", *EVENTS.keys)),
+                   ("requests", REQUESTS, requests(spark, root).select(
+                       "id", "action", "created_at", "completed_at", *REQUESTS.keys)))]
+    return reduced_samples(spark, *reduced, as_of_us, prefix, dims_root or root)
+
+
+def reduced_samples(spark: SparkSession, events: DataFrame, requests: DataFrame, as_of_us: int,
+                    prefix: str, dims_root: str) -> DataFrame:
+    """Every metric of one poll, from the reductions of both logs."""
     ts = micros_literal(as_of_us)
     cutoffs = period_cutoffs(as_of_us)
-    ev, reqs = events(spark, root), requests(spark, root)
-    dims_root = dims_root or root
     dims = _dims(spark, dims_root)
-    server_users = audience.users_so_far(ev, cutoffs)
-    users = audience.users_so_far(ev, cutoffs, dims)
-    hits = traffic.hits_by_labels(ev, dims)
-    # every event has exactly one label triple, so the server total is the
-    # sum of the per-label totals (no second pass over the log)
-    server_hits = hits.agg(F.coalesce(F.sum("value"), F.lit(0)).alias("value"))
-    sessions_total = traffic.session_requests(reqs)
+    server_users = audience.users_so_far(events, cutoffs)
+    users = audience.users_so_far(events, cutoffs, dims)
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0)).alias("value")
+    server_hits = events.agg(total("hits"))
+    hits = traffic.label_counts(events.groupBy(*[id_col for id_col, _ in dims.values()])
+                                .agg(F.sum("hits").alias("value")), dims)
+    sessions_total = S.with_session(requests).agg(total("requests"))
     latency = histogram_rows(
-        R.response_time_wide(reqs, table(spark, dims_root, "server_users"),
-                             _catalog(spark, dims_root)),
+        response_time_wide(requests, table(spark, dims_root, "server_users"),
+                           _catalog(spark, dims_root)),
         LABELS, RESPONSE_TIME_BOUNDS)
-    idle = S.idle_sessions(reqs)
+    idle = S.idle_sessions(requests)
     durations = histogram_rows(histogram_wide(idle, [], F.col("duration_us"),
                                               SESSION_DURATION_BOUNDS),
                                [], SESSION_DURATION_BOUNDS)

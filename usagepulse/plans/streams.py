@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from usagepulse.operators import labels as L, requests as R
 from usagepulse.operators.histogram import (RESPONSE_TIME_BOUNDS, SESSION_DURATION_BOUNDS,
                                             histogram_rows, merge_wide)
+from usagepulse.operators.reductions import Reduction
 from usagepulse.plans.common import table
 from usagepulse.session import run_folder
 from usagepulse.sinks.changelog import read_latest, write_changes
 from usagepulse.sinks.snapshots import read_snapshots
 from usagepulse.streaming import counters as C, latency as T, sessions as S
-from usagepulse.streaming.snapshot import SnapshotPublisher, prepare_landing
+from usagepulse.streaming.increments import ReductionKeeper
+from usagepulse.streaming.snapshot import SnapshotPublisher
 from usagepulse.streaming.sources import run_available, stream_relation
 
 
@@ -50,15 +52,22 @@ def _into_files(rows: DataFrame, folder: str) -> str:
     return path
 
 
+def _reduce_stream(rows: DataFrame, reduction: Reduction, folder: str,
+                   source: str | None = None) -> DataFrame:
+    """Keep a reduction of the streamed rows under ``folder``; returns its current rows."""
+    keeper = ReductionKeeper(folder, reduction, rows.schema, source)
+    run_available(rows.writeStream.outputMode("append").foreachBatch(keeper),
+                  f"{folder}/checkpoint")
+    return keeper.current(rows.sparkSession)
+
+
 def stream_hit_counters(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
                         output: str | None = None) -> DataFrame:
     """Hit, session-request and per-view hit counters over the two log streams."""
-    folder = output or run_folder(spark, "stream_hit_counters")
-    updates = C.hit_count_updates(
-        stream_relation(spark, root, "historical_events", max_files_per_trigger),
-        stream_relation(spark, root, "http_requests", max_files_per_trigger))
-    path = _into_changelog(updates, folder, "counters")
-    counts = read_latest(spark, path, C.COUNT_SCHEMA, C.COUNT_KEYS)
+    rows = C.counted_rows(stream_relation(spark, root, "historical_events", max_files_per_trigger),
+                          stream_relation(spark, root, "http_requests", max_files_per_trigger))
+    counts = _reduce_stream(rows, C.COUNTS, output or run_folder(spark, "stream_hit_counters"),
+                            "source")
     return C.counter_values(counts, _dims(spark, root))
 
 
@@ -88,13 +97,11 @@ def stream_response_histogram(spark: SparkSession, root: str,
                               max_files_per_trigger: int | None = None,
                               output: str | None = None) -> DataFrame:
     """View-load latency histogram per label triple, each request counted once."""
-    folder = output or run_folder(spark, "stream_response_histogram")
-    updates = T.response_histogram_updates(
-        stream_relation(spark, root, "http_requests", max_files_per_trigger))
-    path = _into_changelog(updates, folder, "histogram")
-    wide = R.label_sheets(read_latest(spark, path, T.WIDE_SCHEMA, ["currentsheet"]),
-                          _catalog(spark, root))
-    return histogram_rows(wide, L.LABELS, RESPONSE_TIME_BOUNDS)
+    rows = T.observed_loads(stream_relation(spark, root, "http_requests", max_files_per_trigger))
+    per_sheet = _reduce_stream(rows, T.LOADS,
+                               output or run_folder(spark, "stream_response_histogram"))
+    return histogram_rows(R.label_sheets(per_sheet, _catalog(spark, root)), L.LABELS,
+                          RESPONSE_TIME_BOUNDS)
 
 
 def stream_view_load_durations(spark: SparkSession, root: str,
@@ -122,7 +129,7 @@ def stream_labeled_events(spark: SparkSession, root: str,
 def _keep_visits(spark: SparkSession, root: str, max_files_per_trigger: int | None, folder: str,
                  idle_seconds: int, histogram: bool) -> S.VisitKeeper:
     keeper = S.VisitKeeper(f"{folder}/visits", idle_seconds, histogram)
-    stream = S.distinct_requests(
+    stream = S.visit_requests(
         stream_relation(spark, root, "http_requests", max_files_per_trigger))
     run_available(stream.writeStream.outputMode("append").foreachBatch(keeper),
                   f"{folder}/checkpoint")
@@ -157,15 +164,13 @@ def stream_metrics_snapshot(spark: SparkSession, root: str,
     Returns the newest snapshot.
     """
     folder = output or run_folder(spark, "stream_metrics_snapshot")
-    extract, samples = f"{folder}/extract", f"{folder}/samples"
-    prepare_landing(spark, extract)
+    publisher = SnapshotPublisher(folder, root, prefix)
     # Events first: a snapshot is dated by the newest event.
-    for relation in ("historical_events", "http_requests"):
-        stream = stream_relation(spark, root, relation, max_files_per_trigger).dropDuplicates(
-            ["id"])
-        publisher = SnapshotPublisher(relation, extract, root, samples, prefix)
-        run_available(stream.writeStream.outputMode("append").foreachBatch(publisher),
-                      f"{folder}/checkpoint-{relation}")
-    stored = read_snapshots(spark, samples)
+    for relation in publisher.keepers:
+        stream = publisher.rows_of(stream_relation(spark, root, relation, max_files_per_trigger),
+                                   relation)
+        run_available(stream.writeStream.outputMode("append").foreachBatch(
+            publisher.handler(relation)), f"{folder}/checkpoint-{relation}")
+    stored = read_snapshots(spark, publisher.samples_path)
     newest = stored.agg(F.max("snapshot_ts")).first()[0]
     return stored.where(F.col("snapshot_ts") == F.lit(newest))

@@ -1,7 +1,7 @@
 """Streaming counters and distinct-user buckets.
 
-``hit_count_updates`` deduplicates events and session-bearing requests on
-(source, id) and counts them per content ids.  ``counter_values`` names that small
+``counted_rows`` are the events and session-bearing requests, and ``COUNTS``
+counts them per source and content ids.  ``counter_values`` names that small
 result when it is read, so no log row enters a join with a dimension.
 
 ``bucket_user_updates`` keeps distinct users per calendar bucket (and label
@@ -21,25 +21,23 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from usagepulse.functions.periods import PERIODS, period_start
 from usagepulse.operators.labels import EVENT_CONTENT_IDS, LABELS, attach_names
+from usagepulse.operators.reductions import Reduction
 from usagepulse.operators.sessions import SESSION
 
 ACTOR = "hist_actor_user_id"
 
 CONTENT_IDS = tuple(EVENT_CONTENT_IDS.values())
-COUNT_KEYS = ("source", *CONTENT_IDS)
-COUNT_SCHEMA = StructType([
-    StructField("source", StringType()), *[StructField(c, LongType()) for c in CONTENT_IDS],
-    StructField("value", LongType())])
+COUNTS = Reduction(("source", *CONTENT_IDS), lambda: [F.count("id").alias("value")],
+                   {"value": F.sum})
 
 
-def hit_count_updates(events: DataFrame, requests: DataFrame) -> DataFrame:
-    """Running counts per source and content ids (columns of ``COUNT_SCHEMA``)."""
+def counted_rows(events: DataFrame, requests: DataFrame) -> DataFrame:
+    """``source``, ``id`` and content ids of every row that a counter counts."""
     ev = events.select(F.lit("event").alias("source"), "id", *CONTENT_IDS)
     rq = requests.where(F.col(SESSION).isNotNull()).select(
         F.lit("request").alias("source"), "id",
         *[F.lit(None).cast("long").alias(c) for c in CONTENT_IDS])
-    distinct = ev.unionByName(rq).dropDuplicates(["source", "id"])
-    return distinct.groupBy(*COUNT_KEYS).agg(F.count("*").alias("value"))
+    return ev.unionByName(rq)
 
 
 def counter_values(counts: DataFrame, dims: dict[str, tuple[str, DataFrame]]) -> DataFrame:

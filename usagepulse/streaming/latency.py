@@ -1,32 +1,33 @@
 """Streaming view-load latency.
 
-Requests are filtered to completed view loads and deduplicated on id, so a
-request delivered twice is observed once per matching catalog view.  The
-histogram is kept per sheet; the catalog labels it when it is read.  The session-user fan-out of the
-batch histogram is not applied: it needs every request of a session, which
-a stream never has.
+``LOADS`` keeps one histogram per sheet, in which a request delivered twice is
+observed once; the catalog labels it when it is read.  The session-user fan-out
+of the batch histogram is not applied: it needs every request of a session,
+which a stream never has.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from usagepulse.functions.durations import micros_between
 from usagepulse.operators import requests as R
-from usagepulse.operators.histogram import RESPONSE_TIME_BOUNDS, bucket_columns, histogram_wide
+from usagepulse.operators.histogram import RESPONSE_TIME_BOUNDS, histogram_aggs
+from usagepulse.operators.reductions import LATENCY_COLUMNS, Reduction
 
-WIDE_SCHEMA = StructType([
-    StructField("currentsheet", StringType()),
-    *[StructField(c, LongType()) for c in bucket_columns(RESPONSE_TIME_BOUNDS)],
-    StructField("obs_count", LongType()), StructField("obs_sum_us", LongType())])
+LOADS = Reduction(
+    ("currentsheet",),
+    lambda: histogram_aggs(micros_between(F.col("created_at"), F.col("completed_at")),
+                           RESPONSE_TIME_BOUNDS),
+    {c: F.sum for c in LATENCY_COLUMNS})
 
 
-def response_histogram_updates(requests: DataFrame) -> DataFrame:
-    """Running wide histogram per sheet (columns of ``WIDE_SCHEMA``)."""
-    loads = R.view_loads(requests)
-    micros = F.unix_micros("completed_at") - F.unix_micros("created_at")
-    return histogram_wide(loads, ["currentsheet"], micros, RESPONSE_TIME_BOUNDS)
+def observed_loads(requests: DataFrame) -> DataFrame:
+    """Completed view loads with a sheet, as delivered."""
+    return requests.where(R.view_load_filter() & F.col("completed_at").isNotNull()
+                          & F.col("currentsheet").isNotNull()).select(
+        "id", "currentsheet", "created_at", "completed_at")
 
 
 def view_load_rows(requests: DataFrame, catalog: DataFrame) -> DataFrame:

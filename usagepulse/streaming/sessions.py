@@ -49,9 +49,9 @@ DURATION_WIDE_SCHEMA = StructType([
     StructField("obs_count", LongType()), StructField("obs_sum_us", LongType())])
 
 
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """The stream side: each request id once, with the columns visits need."""
-    return requests.select(*REQUEST_SCHEMA.fieldNames()).dropDuplicates(["id"])
+def visit_requests(requests: DataFrame) -> DataFrame:
+    """The columns visits need.  Repeated rows may pass: visits count each id once."""
+    return requests.select(*REQUEST_SCHEMA.fieldNames())
 
 
 class VisitKeeper:

@@ -1,53 +1,56 @@
 """Publish a full samples snapshot after every micro-batch.
 
-The event and request streams land their distinct rows in an extract of
-their own (one ``batch_id`` partition per micro-batch, replaced on replay).
-After each batch the full poll is evaluated over the landed logs and the
-static dimensions, at the newest landed event time, and stored in the
-snapshot table under that time; a scraper reads the newest partition.
+Each log's stream keeps the reduction from which its metrics follow.  A batch
+adds its own new rows to that reduction; then the full poll is evaluated over
+the reductions of both logs and the static dimensions, at the newest event
+time so far, and stored in the snapshot table under that time.  No batch reads
+log rows of an earlier one.  A scraper reads the newest partition.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from usagepulse.sinks.changelog import BATCH, write_changes
+from usagepulse.operators.reductions import EVENTS, REQUESTS
 from usagepulse.sinks.snapshots import write_snapshot
-from usagepulse.sources.repository import relation_path
 from usagepulse.sources.schemas import SCHEMAS
+from usagepulse.streaming.increments import ReductionKeeper
 
-FACTS = ("historical_events", "http_requests")
-
-
-def prepare_landing(spark: SparkSession, extract: str) -> None:
-    """Create the landing tables of both logs, empty, so either can be read first."""
-    for name in FACTS:
-        schema = StructType([*SCHEMAS[name].fields, StructField(BATCH, LongType())])
-        (spark.createDataFrame([], schema).write.mode("append").partitionBy(BATCH)
-         .parquet(relation_path(extract, name)))
+REDUCTIONS = {"historical_events": EVENTS, "http_requests": REQUESTS}
+COLUMNS = {"historical_events": ("id", "created_at", *EVENTS.keys),
+           "http_requests": ("id", "action", "created_at", "completed_at", *REQUESTS.keys)}
 
 
 class SnapshotPublisher:
-    """``foreachBatch`` handler: land one log's batch, then publish a snapshot."""
-
-    def __init__(self, relation: str, extract: str, dims_root: str, samples_path: str,
-                 prefix: str = ""):
-        if relation not in FACTS:
-            raise ValueError(f"relation must be one of {FACTS}")
-        self.relation, self.extract, self.dims_root = relation, extract, dims_root
-        self.samples_path, self.prefix = samples_path, prefix
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        from usagepulse.plans.snapshot import snapshot_samples
-
-        spark = batch.sparkSession
-        write_changes(batch, batch_id, relation_path(self.extract, self.relation))
-        landed = spark.read.schema(SCHEMAS["historical_events"]).parquet(
-            relation_path(self.extract, "historical_events"))
-        as_of = landed.agg(F.max(F.unix_micros("created_at")).alias("t")).first()["t"]
-        if as_of is None:
-            return
-        write_snapshot(snapshot_samples(spark, self.extract, as_of, self.prefix, self.dims_root),
-                       self.samples_path)
+    """Keeps both logs' reductions and publishes the metrics they give."""
+
+    def __init__(self, folder: str, dims_root: str, prefix: str = ""):
+        self.samples_path, self.dims_root, self.prefix = f"{folder}/samples", dims_root, prefix
+        self.keepers = {
+            name: ReductionKeeper(f"{folder}/{name}", reduction,
+                                  StructType([SCHEMAS[name][c] for c in COLUMNS[name]]))
+            for name, reduction in REDUCTIONS.items()}
+
+    def rows_of(self, log: DataFrame, relation: str) -> DataFrame:
+        return log.select(*COLUMNS[relation])
+
+    def handler(self, relation: str) -> Callable[[DataFrame, int], None]:
+        """The ``foreachBatch`` handler of one log's stream."""
+        def take_in(batch: DataFrame, batch_id: int) -> None:
+            self.keepers[relation](batch, batch_id)
+            self.publish(batch.sparkSession)
+
+        return take_in
+
+    def publish(self, spark: SparkSession) -> None:
+        from usagepulse.plans.snapshot import reduced_samples
+
+        events, requests = (keeper.current(spark) for keeper in self.keepers.values())
+        as_of = events.agg(F.max(F.unix_micros("created_at"))).first()[0]
+        if as_of is not None:
+            write_snapshot(reduced_samples(spark, events, requests, as_of, self.prefix,
+                                           self.dims_root), self.samples_path)
