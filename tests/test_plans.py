@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from usagepulse.operators.requests import enriched_requests
 from usagepulse.plans import audience, latency, sessions, snapshot, traffic
+from usagepulse.sources.repository import Repository
 
 
 def _plan(df) -> str:
@@ -27,3 +29,12 @@ def test_batch_jobs_run_without_python(spark, sf001):
     for job in jobs:
         plan = _plan(job(spark, sf001))
         assert "Python" not in plan and "ArrowEval" not in plan, job.__name__
+
+
+def test_enriched_requests_read_the_wide_rows_once(spark, sf001):
+    repo = Repository.open(spark, sf001)
+    plan = _plan(enriched_requests(repo.http_requests, repo.server_users, repo.content_views,
+                                     repo.content_workbooks))
+    assert "Union" not in plan
+    # only the scan of the wide rows reads this column
+    assert plan.count("http_user_agent:string") == 1

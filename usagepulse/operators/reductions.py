@@ -66,7 +66,7 @@ def response_time_wide(requests: DataFrame, users: DataFrame, catalog: DataFrame
     reduction of a request log."""
     loads = requests.where((F.col("obs_count") > 0) & F.col("currentsheet").isNotNull()).select(
         SESSION, "currentsheet", *LATENCY_COLUMNS)
-    weighted = with_session_weight(loads, requests, users).select(
+    weighted = with_session_weight(loads, requests, users, "currentsheet").select(
         "currentsheet", *[(F.col(c) * F.col("weight")).alias(c) for c in LATENCY_COLUMNS])
     per_sheet = merge_wide(weighted, ["currentsheet"], RESPONSE_TIME_BOUNDS)
     return label_sheets(per_sheet, catalog)

@@ -8,8 +8,8 @@ sheet (with a per-request weight for the session-user fan-out) and join the
 catalog to that, so the join input is as small as the number of sheets.
 
 Join keys that are NULL (a quarter of requests have no session, a fifth no
-sheet) never match, so those rows bypass the join instead of being shuffled
-into a single partition.
+sheet) never match; those rows are spread over all tasks of a join instead of
+being shuffled into a single partition.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ from usagepulse.operators.histogram import (RESPONSE_TIME_BOUNDS, histogram_wide
 from usagepulse.operators.joins import SALT, with_salts
 from usagepulse.operators.sessions import SESSION, session_user_counts
 
+# Parts to which rows without a join key are dealt.
+NULL_PARTS = 1024
+
 # Request actions that load a view.  Compared exactly: other spellings such
 # as 'Show' or 'show ' are different actions.
 VIEW_LOAD_ACTIONS = ("bootstrapSession", "show")
@@ -59,31 +62,35 @@ def view_load_filter(action: Column | None = None) -> Column:
     return (action if action is not None else F.col("action")).isin(*VIEW_LOAD_ACTIONS)
 
 
-def left_join_non_null(left: DataFrame, right: DataFrame, left_key: str, right_key: str
-                       ) -> DataFrame:
-    """Left join in which rows with a NULL key skip the join.
+def left_join_non_null(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                       spread: str = "id") -> DataFrame:
+    """Left join in which rows with a NULL key are spread over all tasks.
 
-    The result equals ``left.join(right, left_key == right_key, 'left')``;
-    rows with a NULL key get NULL right-hand columns without being hashed to
-    one shuffle partition.
+    The result equals ``left.join(right, left_key == right_key, 'left')``.  A plain
+    join would hash all NULL keys to one shuffle partition; here they are dealt out
+    by a hash of the column ``spread``.  Hot keys are split by the adaptive planner.
     """
-    keyed = left.where(F.col(left_key).isNotNull())
-    if left_key == right_key:
-        joined = keyed.join(right, left_key, "left")
-    else:
-        joined = keyed.join(right, keyed[left_key] == right[right_key], "left")
-    unkeyed = left.where(F.col(left_key).isNull())
-    return joined.unionByName(unkeyed, allowMissingColumns=True)
-
-
-def with_session_weight(loads: DataFrame, requests: DataFrame, users: DataFrame) -> DataFrame:
+    part = F.when(F.col(left_key).isNotNull(), F.lit(0)).otherwise(
+        F.pmod(F.xxhash64(spread), F.lit(NULL_PARTS)) + 1)
+    # always 0, but not a constant, which the planner would take out of the join's keys
+    zero = F.pmod(F.xxhash64(right_key), F.lit(1))
+    kept = [] if left_key == right_key else [right_key]
+    other = right.withColumn("_key", F.col(right_key)).withColumn("_zero", zero).select(
+        "_key", "_zero", *kept, *[c for c in right.columns if c != right_key])
+    joined = left.withColumn("_part", part).join(
+        other, (F.col(left_key) == F.col("_key")) & (F.col("_part") == F.col("_zero")), "left")
+    return joined.drop("_key", "_part", "_zero")
+
+
+def with_session_weight(loads: DataFrame, requests: DataFrame, users: DataFrame,
+                        spread: str = "id") -> DataFrame:
     """Add ``weight``: how many rows the session-user fan-out gives a request.
 
     A request appears once per distinct known user of its session, and once
     when there is none (or no session).
     """
     counts = session_user_counts(requests, users)
-    weighted = left_join_non_null(loads, counts, SESSION, SESSION)
+    weighted = left_join_non_null(loads, counts, SESSION, SESSION, spread)
     return weighted.withColumn("weight", F.greatest(F.coalesce(F.col("session_users"), F.lit(1)),
                                                     F.lit(1)).cast("long")).drop("session_users")
 
