@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same
-from usagepulse.plans import audience, latency, sessions, snapshot, traffic
+from usagepulse.plans import audience, latency, sessions, snapshot, traffic, usage
 
 CASES = [
     (audience.server_users_count, audience.SERVER_USERS_COUNT_SQL),
@@ -46,6 +46,8 @@ CASES = [
     (sessions.session_duration_seconds, sessions.SESSION_DURATION_SECONDS_SQL),
     (sessions.session_duration_by_day, sessions.SESSION_DURATION_BY_DAY_SQL),
     (sessions.session_duration_since, sessions.SESSION_DURATION_SINCE_SQL),
+    (usage.workbook_usage_report, usage.WORKBOOK_USAGE_REPORT_SQL),
+    (usage.account_activity_report, usage.ACCOUNT_ACTIVITY_REPORT_SQL),
 ]
 
 

@@ -1,4 +1,4 @@
-"""Usage jobs over both logs: the daily table of view usage and its upkeep."""
+"""Usage jobs: the daily table of view usage, and reports on workbooks and accounts."""
 
 from __future__ import annotations
 
@@ -6,10 +6,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from usagepulse.operators.inventory import account_activity, workbook_usage
 from usagepulse.operators.labels import hist_dims
 from usagepulse.operators.requests import content_catalog
 from usagepulse.plans.audience import EVENT_LABELS_SQL
-from usagepulse.plans.common import table
+from usagepulse.plans.common import events, requests, table
 from usagepulse.plans.latency import UNFANNED_OBSERVATIONS_SQL
 from usagepulse.session import run_folder
 from usagepulse.sinks.daily_usage import refresh_usage
@@ -29,6 +30,40 @@ SELECT day, project, workbook, view, coalesce(hits, 0) AS hits, coalesce(users,
 FROM e FULL JOIN l USING (day, project, workbook, view)
 """
 
+WORKBOOK_USAGE_REPORT_SQL = """
+SELECT w.id AS workbook_id, any_value(w.name) AS name, any_value(w.project_name) AS project_name,
+       any_value(w.owner_id) AS owner_id, any_value(w.size) AS size,
+       count(DISTINCT r.id) AS load_count, count(DISTINCT r.user_id) AS user_count,
+       max(r.created_at) AS last_load_at
+FROM content_workbooks w LEFT JOIN content_views v ON v.workbook_id = w.id
+LEFT JOIN http_requests r ON r.currentsheet = v.view_url
+                         AND r.action IN ('bootstrapSession', 'show')
+GROUP BY w.id
+"""
+
+ACCOUNT_ACTIVITY_REPORT_SQL = """
+WITH e AS (SELECT hist_actor_user_id AS u, count(DISTINCT id) AS n, max(created_at) AS t
+           FROM historical_events GROUP BY 1),
+     r AS (SELECT user_id AS u, count(DISTINCT id) AS n, max(created_at) AS t
+           FROM http_requests GROUP BY 1)
+SELECT a.id AS user_id, a.name, a.licensing_role_name, a.site_id, a.login_at,
+       coalesce(e.n, 0) AS event_count, coalesce(r.n, 0) AS request_count,
+       greatest(a.login_at, e.t, r.t) AS last_active_at
+FROM server_users a LEFT JOIN e ON a.id = e.u LEFT JOIN r ON a.id = r.u
+"""
+
+
+def workbook_usage_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every current workbook with its size and use: those without loads are candidates to go."""
+    return workbook_usage(table(spark, root, "content_workbooks"),
+                          table(spark, root, "content_views"), requests(spark, root))
+
+
+def account_activity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every account with its role and activity in both logs: who holds an unused licence."""
+    return account_activity(table(spark, root, "server_users"), events(spark, root),
+                            requests(spark, root))
+
 
 def refresh_daily_view_usage(spark: SparkSession, root: str,
                              batches: Iterable[tuple[int, DataFrame, DataFrame]],
