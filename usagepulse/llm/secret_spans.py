@@ -12,10 +12,11 @@ what it adds to a zstandard frame whose dictionary holds common identifiers and
 the text around the candidate.  Names, paths and repeated values are cheap to
 describe with that dictionary; a random key costs nearly its full entropy, which is
 4 bits per character for hex digits, 5 for base32 and 6 for base64.  A candidate that
-adds at least ``NOVELTY`` of its alphabet's entropy is reported.
+adds at least ``NOVELTY`` of its alphabet's entropy is reported.  A candidate that goes
+on before or after a secret of fixed form is the whole of that key, and is reported too.
 
-Spans are in code points, the end is exclusive, and novel spans never overlap
-those of the other kinds.  Null and empty texts have no spans.
+Spans are in code points, the end is exclusive, and no novel span lies within one of
+another kind.  Null and empty texts have no spans.
 """
 
 from __future__ import annotations
@@ -79,8 +80,9 @@ def find_spans(text: str) -> list[tuple[int, int, str]]:
         if (not m[0].isalpha() and any(c.isdigit() for c in m[0])
                 and any(c.isalpha() for c in m[0])
                 and SENSITIVE.search(text, max(0, start - CONTEXT), start)
-                and not any(a < end and start < b for a, b, _ in known)
-                and _novelty(text, start, end) >= NOVELTY):
+                and not any(a <= start and end <= b for a, b, _ in known)
+                and (any(a < end and start < b for a, b, _ in known)
+                     or _novelty(text, start, end) >= NOVELTY)):
             spans.append((start, end, "novel"))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
@@ -118,7 +120,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
-    """The documents with every secret replaced by a mark; ``n_chars`` follows the text.
+    """The documents with every secret replaced by a mark; ``n_chars``, if any, follows.
 
     All rows and columns stay, null texts stay null.
     """
@@ -126,6 +128,9 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
     def cleaned(texts):
         return texts.map(lambda t: redact(t, find_spans(t)), na_action="ignore")
 
-    return docs.withColumn("text", cleaned("text")).withColumn(
+    redacted = docs.withColumn("text", cleaned("text"))
+    if "n_chars" not in docs.columns:
+        return redacted
+    return redacted.withColumn(
         "n_chars", F.when(F.col("text").isNull(), F.col("n_chars"))
         .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
