@@ -46,6 +46,10 @@ CASES = [
     (sessions.session_duration_seconds, sessions.SESSION_DURATION_SECONDS_SQL),
     (sessions.session_duration_by_day, sessions.SESSION_DURATION_BY_DAY_SQL),
     (sessions.session_duration_since, sessions.SESSION_DURATION_SINCE_SQL),
+    (audience.weekly_user_retention, audience.WEEKLY_USER_RETENTION_SQL),
+    (traffic.view_traffic_against_usual, traffic.VIEW_TRAFFIC_AGAINST_USUAL_SQL),
+    (latency.load_time_by_concurrency, latency.LOAD_TIME_BY_CONCURRENCY_SQL),
+    (usage.monthly_chargeback, usage.MONTHLY_CHARGEBACK_SQL),
     (usage.workbook_usage_report, usage.WORKBOOK_USAGE_REPORT_SQL),
     (usage.account_activity_report, usage.ACCOUNT_ACTIVITY_REPORT_SQL),
 ]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from usagepulse.functions.periods import PERIODS, period_cutoffs
 from usagepulse.operators import audience
 from usagepulse.operators.labels import LABELS, hist_dims
+from usagepulse.operators.retention import weekly_retention
 from usagepulse.plans.common import (as_micros, events, micros_literal, resolve_as_of, table,
                                      time_range)
 
@@ -107,6 +108,19 @@ FROM p LEFT JOIN historical_events e ON e.created_at >= p.cutoff AND e.created_a
 GROUP BY p.hour_start, p.period
 """
 
+WEEKLY_USER_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT hist_actor_user_id AS u, CAST(date_trunc('week', created_at) AS DATE) AS w
+           FROM historical_events),
+     f AS (SELECT u, min(w) AS c FROM a WHERE u IS NOT NULL GROUP BY u),
+     s AS (SELECT c, count(*) AS n FROM f GROUP BY c),
+     g AS (SELECT c, n, CAST(unnest(range(0, (SELECT max(w) FROM a) - c + 1, 7)) // 7 AS INT) AS k
+           FROM s),
+     t AS (SELECT c, (w - c) // 7 AS k, count(*) AS active FROM f JOIN a USING (u) GROUP BY ALL)
+SELECT g.c AS cohort_week, g.k AS week_number, g.n AS cohort_users,
+       coalesce(active, 0) AS active_users, coalesce(active, 0) / g.n AS retained_share
+FROM g LEFT JOIN t ON g.c = t.c AND g.k = t.k
+"""
+
 
 def _event_dims(spark: SparkSession, root: str, levels: int = 3) -> dict:
     names = ("hist_projects", "hist_workbooks", "hist_views")[:levels]
@@ -164,6 +178,11 @@ def server_users_backfill(spark: SparkSession, root: str, start=None, end=None)
     return audience.users_at_hour_ends(ev, first, last)
 
 
+def weekly_user_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Of the users first seen in a week, how many are active in each later week."""
+    return weekly_retention(events(spark, root))
+
+
 def approx_server_users_count(spark: SparkSession, root: str, as_of=None, zone: str = "UTC"
                               ) -> DataFrame:
     """Estimated server users gauge (HLL sketches, about 0.8% standard error)."""

@@ -18,6 +18,7 @@ from usagepulse.functions.durations import micros_between
 from usagepulse.operators import requests as R
 from usagepulse.operators.histogram import (RESPONSE_TIME_BOUNDS, histogram_rows,
                                             quantiles_from_buckets)
+from usagepulse.operators.in_flight import load_times_in_flight
 from usagepulse.operators.ordering import drop_first
 from usagepulse.plans.common import (as_micros, histogram_sql, micros_literal, requests, table,
                                      time_range)
@@ -152,6 +153,19 @@ RESPONSE_TIME_SECONDS_UNFANNED_SQL = histogram_sql(
     UNFANNED_OBSERVATIONS_SQL, RESPONSE_TIME_BOUNDS, "obs.project, obs.workbook, obs.view")
 
 # Default window: requests started during the last seven days of the log.
+# Ranks are counted from 1: the least time that 50 % and 95 % of a row's loads do not exceed.
+LOAD_TIME_BY_CONCURRENCY_SQL = """
+WITH r AS (SELECT DISTINCT id, worker, action, created_at AS a, completed_at AS b
+           FROM http_requests WHERE worker IS NOT NULL AND completed_at IS NOT NULL),
+     l AS (SELECT r.id, r.worker, epoch_us(r.b) - epoch_us(r.a) AS d_us, count(o.id) AS in_flight
+           FROM r LEFT JOIN r o ON o.worker = r.worker AND o.a <= r.a AND o.b > r.a AND o.id <> r.id
+           WHERE r.action IN ('bootstrapSession', 'show') GROUP BY ALL),
+     g AS (SELECT worker, in_flight, count(*) AS n, list_sort(list(d_us)) AS d FROM l GROUP BY ALL)
+SELECT worker, in_flight, n AS load_count, d[(n * 50 + 99) // 100] / 1e6 AS median_seconds,
+       d[(n * 95 + 99) // 100] / 1e6 AS p95_seconds
+FROM g
+"""
+
 ROWS_SINCE_SQL = """
 SELECT DISTINCT r.* FROM http_requests r, (SELECT max(created_at) AS hi FROM http_requests)
 WHERE r.created_at > hi - INTERVAL 7 DAY AND r.created_at <= hi
@@ -319,3 +333,8 @@ def rows_since(spark: SparkSession, root: str, lo=None, hi=None) -> DataFrame:
     window = reqs.where((F.col("created_at") > micros_literal(as_micros(lo))) &
                         (F.col("created_at") <= micros_literal(as_micros(hi))))
     return window.dropDuplicates(["id"])
+
+
+def load_time_by_concurrency(spark: SparkSession, root: str) -> DataFrame:
+    """View load times against the requests in flight on the same worker: how many it can take."""
+    return load_times_in_flight(requests(spark, root))

@@ -1,4 +1,4 @@
-"""Usage jobs: the daily table of view usage, and reports on workbooks and accounts."""
+"""Usage jobs: the daily table of view usage, reports on workbooks and accounts, chargeback."""
 
 from __future__ import annotations
 
@@ -6,12 +6,13 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from usagepulse.operators.chargeback import monthly_usage
 from usagepulse.operators.inventory import account_activity, workbook_usage
 from usagepulse.operators.labels import hist_dims
 from usagepulse.operators.requests import content_catalog
 from usagepulse.plans.audience import EVENT_LABELS_SQL
 from usagepulse.plans.common import events, requests, table
-from usagepulse.plans.latency import UNFANNED_OBSERVATIONS_SQL
+from usagepulse.plans.latency import CATALOG_SQL, UNFANNED_OBSERVATIONS_SQL
 from usagepulse.session import run_folder
 from usagepulse.sinks.daily_usage import refresh_usage
 
@@ -52,6 +53,30 @@ SELECT a.id AS user_id, a.name, a.licensing_role_name, a.site_id, a.login_at,
 FROM server_users a LEFT JOIN e ON a.id = e.u LEFT JOIN r ON a.id = r.u
 """
 
+MONTHLY_CHARGEBACK_SQL = f"""
+WITH c AS ({CATALOG_SQL}),
+     r AS (SELECT DISTINCT r.id, r.created_at, r.completed_at, r.currentsheet, u.site_id
+           FROM http_requests r LEFT JOIN server_users u ON r.user_id = u.id),
+     m AS (SELECT r.*, c.project_name, row_number() OVER (
+               PARTITION BY r.id ORDER BY c.view_site_id IS NOT DISTINCT FROM r.site_id DESC, c.view_id)
+               AS place
+           FROM r LEFT JOIN c ON c.view_url = r.currentsheet),
+     g AS (SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, site_id,
+                  coalesce(project_name, '') AS project, count(*) AS request_count,
+                  sum(coalesce(epoch_us(completed_at) - epoch_us(created_at), 0)) AS busy
+           FROM m WHERE place = 1 GROUP BY ALL)
+SELECT month, site_id, project, request_count, busy / 1e6 AS busy_seconds,
+       busy / nullif(sum(busy) OVER (PARTITION BY month), 0) AS time_share
+FROM g
+"""
+
+
+def monthly_chargeback(spark: SparkSession, root: str) -> DataFrame:
+    """What each site and project caused per month: requests and the server's working time."""
+    catalog = content_catalog(table(spark, root, "content_views"),
+                              table(spark, root, "content_workbooks"))
+    return monthly_usage(requests(spark, root), table(spark, root, "server_users"), catalog)
+
 
 def workbook_usage_report(spark: SparkSession, root: str) -> DataFrame:
     """Every current workbook with its size and use: those without loads are candidates to go."""
