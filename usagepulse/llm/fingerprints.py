@@ -9,9 +9,9 @@ of common words only treats them as content.  Words are runs of letters and digi
 in lower case; a text without words, or null, has an empty fingerprint.
 
 Two fingerprints are as alike as their sets' Jaccard similarity, 1 for two empty
-ones.  ``similar_fingerprints`` finds all pairs above a threshold: sets are
+ones.  ``similar_fingerprints`` finds the classes of similar ones: sets are
 partitioned by length, since only sets of similar length can be alike, and within
-these partitions joined on their rarest signatures before the sets are compared.
+these partitions meet at their rarest signatures before the sets are compared.
 """
 
 from __future__ import annotations
@@ -20,11 +20,15 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from usagepulse.llm.near_duplicates import (_blocks as task_parts, _components as connected_classes,
+                                            _roots as connected_roots, overlaps)
 from usagepulse.llm.words import PUNCTUATED, mix, word_slices
+from usagepulse.session import ensure_checkpoint_dir
 
 # Articles, pronouns, prepositions and auxiliaries of English, German, French, Spanish.
 COMMON = """
@@ -110,34 +114,61 @@ def fingerprint_texts(rows: DataFrame, text: str, *others: str) -> DataFrame:
     return rows.mapInArrow(compute, schema)
 
 
-def similar_fingerprints(prints: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Pairs of different fingerprints (``left`` < ``right``) with their ``likeness``.
+def _link(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """Each fingerprint of a tile with the first one that it is connected to."""
+    rows = rows.sort_values("_text")
+    # each signature as a word, so that a set's overlap is that of its words
+    words = rows["fingerprint"].str.replace("(.{8})", r"\1 ", regex=True)
+    root = connected_roots(overlaps(pa.array(words, pa.large_string()), 1) >= threshold)
+    moved, key = root != np.arange(len(rows)), rows["_text"].to_numpy()
+    return pd.DataFrame({"_text": key[moved], "_leader": key[root[moved]]})
+
 
-    ``prints`` has a column ``fingerprint``; equal ones count once, so copies are
-    not paired, and empty ones are left out.  A set of n signatures can only reach
-    the threshold with one that holds some of its n - ceil(threshold * n) + 1 rarest.
+def similar_fingerprints(prints: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Every distinct ``fingerprint`` with its ``representative``, the least of its class.
+
+    Fingerprints are of one class if a chain of pairs with a likeness of ``threshold``
+    or more connects them.  Null and empty fingerprints are left out.  A set of n
+    signatures can only reach the threshold with one that holds some of its
+    n - ceil(threshold * n) + 1 rarest, and with one of its own or the next length class.
+    A bucket of sets with such a signature is compared inside tasks, in pairs of parts
+    if it is large, and hands on one link per set and not all pairs.
     """
+    ensure_checkpoint_dir(prints.sparkSession)
     sets = (prints.select("fingerprint").where(F.length("fingerprint") > 0).distinct()
-            .withColumn("n", (F.length("fingerprint") / 8).cast("int")))
-    each = sets.select("*", F.explode(F.regexp_extract_all(
+            .select("fingerprint", F.unhex(F.md5("fingerprint")).alias("_text"),
+                    F.length("fingerprint").alias("bytes"),
+                    (F.length("fingerprint") / 8).cast("int").alias("n")).checkpoint())
+    each = sets.select("_text", "n", "bytes", F.explode(F.regexp_extract_all(
         "fingerprint", F.lit("(.{8})"), F.lit(1))).alias("spot"))
+    # a set's own signatures, the rarest in the table first
     ranked = (each.join(each.groupBy("spot").agg(F.count("*").alias("uses")), "spot")
-              .groupBy("fingerprint", "n")
+              .groupBy("_text", "n", "bytes")
               .agg(F.sort_array(F.collect_list(F.struct("uses", "spot"))).alias("spots")))
-    rare = ranked.select(
-        "fingerprint", "n", F.floor(F.log("n") / -math.log(threshold) + 1e-9).alias("length_class"),
-        F.explode(F.slice("spots", F.lit(1), F.col("n") - F.ceil(F.col("n") * threshold - 1e-9)
-                          .cast("int") + 1)).alias("spot"))
-    left = rare.select(F.col("fingerprint").alias("a"), F.col("n").alias("na"), "spot",
-                       F.explode(F.array(F.col("length_class"), F.col("length_class") + 1))
-                       .alias("length_class"))
-    pairs = (left.join(rare, ["spot", "length_class"])
-             .where((F.col("a") != F.col("fingerprint")) & (F.col("na") <= F.col("n"))
-                    & (F.col("na") >= F.col("n") * threshold))
-             .select(F.least("a", "fingerprint").alias("left"),
-                     F.greatest("a", "fingerprint").alias("right")).distinct())
-    spots = lambda c: F.regexp_extract_all(c, F.lit("(.{8})"), F.lit(1))
-    shared = F.size(F.array_intersect(spots("left"), spots("right")))
-    total = (F.length("left") + F.length("right")) / 8 - shared
-    return pairs.select("left", "right", (shared / total).alias("likeness")).where(
-        F.col("likeness") >= threshold)
+    length_class = F.floor(F.log("n") / -math.log(threshold) + 1e-9)
+    rare = F.slice("spots", F.lit(1), F.col("n") - F.ceil(F.col("n") * threshold - 1e-9)
+                   .cast("int") + 1)["spot"]
+    placed = (ranked.select("_text", "bytes", length_class.alias("own"), F.explode(rare).alias("spot"))
+              .select("_text", "bytes", "spot", F.explode(F.array("own", F.col("own") + 1))
+                      .alias("length_class"))).checkpoint()
+    # near copies share most of their rare signatures; buckets of the same sets count once
+    buckets = (placed.groupBy("spot", "length_class")
+               .agg(F.count("*").alias("size"), F.sum("bytes").alias("bytes"),
+                    F.bit_xor(F.xxhash64("_text")).alias("_members"))
+               .where("size > 1").groupBy("size", "_members")
+               .agg(F.min(F.struct("spot", "length_class", "bytes")).alias("_one"))
+               .select("size", "_one.*")
+               .select("spot", "length_class", task_parts("size", 2).alias("parts")))
+    part = F.pmod(F.xxhash64("_text"), "parts").cast("int")
+    tiles = (placed.drop("bytes").join(buckets, ["spot", "length_class"])
+             .select("spot", "length_class", "_text", part.alias("_part"),
+                     F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("_other"))
+             .join(sets.select("_text", "fingerprint"), "_text"))
+    links = (tiles.groupBy("spot", "length_class", F.least("_part", "_other").alias("_low"),
+                           F.greatest("_part", "_other").alias("_high"))
+             .applyInPandas(lambda tile: _link(tile, threshold), "_text binary, _leader binary"))
+    labels = connected_classes(links.distinct())
+    classes = sets.join(labels, "_text", "left").select(
+        "fingerprint", F.coalesce("_class", "_text").alias("_class"))
+    least = classes.groupBy("_class").agg(F.min("fingerprint").alias("representative"))
+    return classes.join(least, "_class").select("fingerprint", "representative")
