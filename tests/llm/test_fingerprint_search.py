@@ -32,7 +32,8 @@ def by_hand(sets: list[frozenset], threshold: float) -> dict[str, str]:
 
 def test_classes_equal_all_pairs(spark, monkeypatch):
     draw = random.Random(8)
-    sets = [frozenset(draw.sample(range(400), draw.choice([1, 2, 4, 5, 9, 10, 30]))) for _ in range(150)]
+    sizes = [1, 2, 4, 5, 9, 10, 30]
+    sets = [frozenset(draw.sample(range(400), draw.choice(sizes))) for _ in range(150)]
     for source in list(sets):  # made-up edits on both sides of the threshold
         for change in (1, 2, 4):
             kept = draw.sample(sorted(source), max(len(source) - change, 0))

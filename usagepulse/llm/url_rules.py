@@ -87,7 +87,8 @@ def _sweep(batches: Iterator[pd.DataFrame], default: str) -> Iterator[pd.DataFra
                 found.append(max(reversed(fits), key=lambda hit: len(hit[0]))
                              if fits else (None, default))
         pages = rows.loc[rows["_page"], ["page_id", "host", "path"]]
-        yield pages.assign(rule=[f[0] for f in found], verdict=[f[1] for f in found])
+        if found:
+            yield pages.assign(rule=[f[0] for f in found], verdict=[f[1] for f in found])
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow",
