@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from usagepulse.operators.requests import enriched_requests
-from usagepulse.plans import audience, latency, sessions, snapshot, traffic
+from usagepulse.plans import audience, latency, sessions, snapshot, traffic, usage
 from usagepulse.sources.repository import Repository
 
 
@@ -25,7 +25,9 @@ def test_scans_read_only_the_needed_columns(spark, sf001):
 def test_batch_jobs_run_without_python(spark, sf001):
     jobs = [audience.server_users_count, audience.view_users_history, traffic.hits_total,
             latency.response_time_seconds, latency.enriched_requests, sessions.session_segments,
-            sessions.session_duration_seconds, snapshot.series_keys]
+            sessions.session_duration_seconds, snapshot.series_keys, audience.weekly_user_retention,
+            traffic.view_traffic_against_usual, latency.load_time_by_concurrency,
+            usage.monthly_chargeback]
     for job in jobs:
         plan = _plan(job(spark, sf001))
         assert "Python" not in plan and "ArrowEval" not in plan, job.__name__
