@@ -11,7 +11,7 @@ from usagepulse.functions.formatting import format_bound
 from usagepulse.functions.series import series_key
 from usagepulse.operators.histogram import histogram_rows, histogram_wide, quantiles_from_buckets
 from usagepulse.operators.polls import counter_deltas
-from usagepulse.plans import audience, sessions, traffic
+from usagepulse.plans import audience, latency, sessions, traffic, usage
 
 AS_OF = dt.datetime(2026, 4, 1, 10, 30)
 
@@ -126,3 +126,23 @@ def test_idle_threshold_is_inclusive(spark):
     ]})
     got = {r.vizql_session for r in sessions.idle_session_durations(spark, root).collect()}
     assert got == {"a"}
+
+
+def test_usage_jobs_without_rows(spark):
+    root = make_extract(spark, {})
+    for job in (audience.weekly_user_retention, traffic.view_traffic_against_usual,
+                latency.load_time_by_concurrency, usage.monthly_chargeback):
+        assert job(spark, root).count() == 0, job.__name__
+
+
+def test_retention_counts_weeks_without_anyone(spark):
+    at = lambda day: dt.datetime(2026, 3, day, 12)
+    # user 1 starts on a Sunday and returns two weeks later; a system action ends the log
+    events = [dict(id=1, hist_actor_user_id=1, created_at=at(8)),
+              dict(id=2, hist_actor_user_id=1, created_at=at(16)),
+              dict(id=3, hist_actor_user_id=2, created_at=at(9)), dict(id=4, created_at=at(23))]
+    root = make_extract(spark, {"historical_events": events})
+    got = sorted(tuple(r)[:4] for r in audience.weekly_user_retention(spark, root).collect())
+    first, second = dt.date(2026, 3, 2), dt.date(2026, 3, 9)
+    assert got == [(first, 0, 1, 1), (first, 1, 1, 0), (first, 2, 1, 1), (first, 3, 1, 0),
+                   (second, 0, 1, 1), (second, 1, 1, 0), (second, 2, 1, 0)]
