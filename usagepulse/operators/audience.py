@@ -103,7 +103,9 @@ def users_per_bucket(events: DataFrame, dims: dict[str, tuple[str, DataFrame]] |
     hourly = (events.where(F.col("created_at").isNotNull())
               .select(F.date_trunc("hour", "created_at").alias("hour"), *id_cols, ACTOR).distinct())
     named = attach_names(hourly, dims) if dims else hourly
-    expanded = _explode_periods(named, periods=periods)
+    # an actor's rows of one label tuple meet in one task, so that all four period kinds are
+    # told apart there, with no shuffle of the repeated rows
+    expanded = _explode_periods(named.repartition(*dims, ACTOR), periods=periods)
     distinct_pairs = expanded.select("period", "period_start", *labels, ACTOR).distinct()
     return (distinct_pairs.groupBy("period", "period_start", *labels)
             .agg(F.count(ACTOR).alias("value")))

@@ -1,18 +1,13 @@
-"""Changelog tables: the output of update-mode streams.
-
-Each micro-batch of an update-mode aggregate holds the new absolute value of
-every group it changed.  ``write_changes`` stores those rows in the batch's
-own partition (``batch_id=N``), replacing that partition if the batch is run
-again after a failure, so a replayed batch never adds rows.  ``read_latest``
-gives the current table: per key, the row of the highest batch.  Readers
-never see a half-written batch, and the table can be compacted by writing
-``read_latest`` back as one batch.
+"""Tables to which every micro-batch of a stream adds its part.
+
+``write_changes`` stores a micro-batch's rows in the batch's own partition
+(``batch_id=N``), replacing that partition if the batch is run again after a
+failure, so a replayed batch never adds rows.  Readers never see a half-written
+batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,12 +30,3 @@ def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFram
         return spark.read.schema(full).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], full)
-
-
-def read_latest(spark: SparkSession, path: str, schema: StructType,
-                keys: Sequence[str]) -> DataFrame:
-    """The current table: per key, the values written by the newest batch."""
-    values = [f.name for f in schema.fields if f.name not in keys]
-    rows = read_batches(spark, path, schema)
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

@@ -4,22 +4,17 @@
 counts them per source and content ids.  ``counter_values`` names that small
 result when it is read, so no log row enters a join with a dimension.
 
-``bucket_user_updates`` keeps distinct users per calendar bucket (and label
-triple): rows are expanded to their month, week, day and hour buckets,
-deduplicated on (bucket, labels, actor) and counted.  Streaming has no exact
-distinct aggregate, and months are not fixed windows, so deduplication on
-the bucket key is the exact equivalent; a late row updates its old bucket.
+``active_hours`` is all that distinct users per calendar bucket need of a
+micro-batch: who touched what in which hour.  It is a set, so repeated and late
+rows need no memory of earlier batches; the buckets are counted when they are read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from usagepulse.functions.periods import PERIODS, period_start
+from usagepulse.functions.periods import period_start
 from usagepulse.operators.labels import EVENT_CONTENT_IDS, LABELS, attach_names
 from usagepulse.operators.reductions import Reduction
 from usagepulse.operators.sessions import SESSION
@@ -54,25 +49,10 @@ def counter_values(counts: DataFrame, dims: dict[str, tuple[str, DataFrame]]) ->
     return server.unionByName(hits.select(F.lit("hits_total").alias("metric"), *LABELS, "value"))
 
 
-def bucket_schema(labels: Sequence[str]) -> StructType:
-    return StructType([StructField("period", StringType()),
-                       StructField("period_start", TimestampType()),
-                       *[StructField(c, StringType()) for c in labels],
-                       StructField("value", LongType())])
-
-
-def bucket_user_updates(events: DataFrame, dims: dict[str, tuple[str, DataFrame]] | None = None,
-                        periods: Sequence[str] = PERIODS) -> DataFrame:
-    """Running distinct actors per (period, period_start[, labels])."""
-    dims = dims or {}
-    labels = list(dims)
-    rows = events.where(F.col("created_at").isNotNull()).select(
-        "created_at", ACTOR, *[id_col for id_col, _ in dims.values()])
-    named = attach_names(rows, dims, spread=["created_at", ACTOR]) if dims else rows
-    buckets = [F.struct(F.lit(p).alias("period"),
-                        period_start(F.col("created_at"), p).alias("period_start"))
-               for p in periods]
-    expanded = named.select(F.inline(F.array(*buckets)), *labels, ACTOR)
-    distinct = expanded.dropDuplicates(["period", "period_start", *labels, ACTOR])
-    return (distinct.groupBy("period", "period_start", *labels)
-            .agg(F.count(ACTOR).alias("value")))
+def active_hours(events: DataFrame, dims: dict[str, tuple[str, DataFrame]] | None = None
+                 ) -> DataFrame:
+    """Distinct hours (as ``created_at``), content ids of ``dims`` and actors of the events."""
+    ids = [id_col for id_col, _ in (dims or {}).values()]
+    return (events.where(F.col("created_at").isNotNull())
+            .select(period_start(F.col("created_at"), "hour").alias("created_at"), *ids, ACTOR)
+            .distinct())
