@@ -24,6 +24,16 @@ def test_snapshot_table_replaces_only_rerun_times(spark, sf001):
     assert table.select("snapshot_ts", "series").distinct().count() == table.count()
 
 
+def test_polls_of_one_run_share_the_reduced_logs(spark, sf001, monkeypatch):
+    written, write = [], snapshot.write_table
+    monkeypatch.setattr(snapshot, "write_table",
+                        lambda df, path: written.append(path) or write(df, path))
+    newest = snapshot.resolve_as_of(spark, sf001, None)
+    table = snapshot.write_snapshot_table(spark, sf001, [newest, newest - DAY_US, newest])
+    assert table.select("snapshot_ts").distinct().count() == 2
+    assert len(written) == 2  # one table per log
+
+
 def test_exposition_lines_are_numbered_and_well_formed(spark, sf001):
     lines = snapshot.exposition_lines(spark, sf001).collect()
     families = {}

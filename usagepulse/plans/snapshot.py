@@ -44,22 +44,28 @@ def _catalog(spark: SparkSession, root: str) -> DataFrame:
                              table(spark, root, "content_workbooks"))
 
 
-def snapshot_samples(spark: SparkSession, root: str, as_of_us: int, prefix: str = "",
-                     dims_root: str | None = None) -> DataFrame:
-    """Every metric of one poll at ``as_of_us``, as samples.
+def reduced_logs(spark: SparkSession, root: str) -> list[DataFrame]:
+    """The reductions of the event and the request log at ``root``, written as tables.
 
-    Each log at ``root`` is read once and reduced to a table below the shared
-    folder, which feeds all of its metrics.  The dimensions come from
-    ``dims_root`` (by default the same folder).
+    They feed every metric of a poll, at any time.
     """
     folder = run_folder(spark, "reductions")
     # repeated deliveries are exact copies: distinct() hashes them away, without a sort
-    reduced = [write_table(reduction.of(log.distinct()), f"{folder}/{name}")
+    return [write_table(reduction.of(log.distinct()), f"{folder}/{name}")
                for name, reduction, log in (
                    ("events", EVENTS, events(spark, root).select("id", "created_at", *EVENTS.keys)),
                    ("requests", REQUESTS, requests(spark, root).select(
                        "id", "action", "created_at", "completed_at", *REQUESTS.keys)))]
-    return reduced_samples(spark, *reduced, as_of_us, prefix, dims_root or root)
+
+
+def snapshot_samples(spark: SparkSession, root: str, as_of_us: int, prefix: str = "",
+                     dims_root: str | None = None) -> DataFrame:
+    """Every metric of one poll at ``as_of_us``, as samples.
+
+    Each log at ``root`` is read once.  The dimensions come from ``dims_root``
+    (by default the same folder).
+    """
+    return reduced_samples(spark, *reduced_logs(spark, root), as_of_us, prefix, dims_root or root)
 
 
 def reduced_samples(spark: SparkSession, events: DataFrame, requests: DataFrame, as_of_us: int,
@@ -131,15 +137,17 @@ def write_snapshot_table(spark: SparkSession, root: str, as_ofs: Sequence | None
     """Run polls in order into one snapshot table; a repeated time replaces its rows.
 
     By default: the newest event time, one day earlier, then the newest
-    again (which replaces the first run's partition).
+    again (which replaces the first run's partition).  All polls are evaluated
+    over the same reductions of the logs.
     """
     if as_ofs is None:
         newest = resolve_as_of(spark, root, None)
         as_ofs = [newest, newest - DAY_US, newest]
     path = output or f"{run_folder(spark, 'write_snapshot_table')}/samples"
+    logs = reduced_logs(spark, root)
     for as_of in as_ofs:
-        write_snapshot(snapshot_samples(spark, root, resolve_as_of(spark, root, as_of), prefix),
-                       path)
+        write_snapshot(reduced_samples(spark, *logs, resolve_as_of(spark, root, as_of), prefix,
+                                       root), path)
     return read_snapshots(spark, path)
 
 
