@@ -22,6 +22,13 @@ def test_scans_read_only_the_needed_columns(spark, sf001):
     assert "created_at" not in scan.split("ReadSchema")[1]
 
 
+def test_periods_of_an_actor_are_told_apart_without_a_shuffle(spark, sf001):
+    for job in (audience.view_users_history, snapshot.gauge_latest):
+        shuffles = [line for line in _plan(job(spark, sf001)).splitlines()
+                    if "Exchange hashpartitioning(period" in line]
+        assert shuffles and not [line for line in shuffles if "hist_actor_user_id" in line]
+
+
 def test_batch_jobs_run_without_python(spark, sf001):
     jobs = [audience.server_users_count, audience.view_users_history, traffic.hits_total,
             latency.response_time_seconds, latency.enriched_requests, sessions.session_segments,

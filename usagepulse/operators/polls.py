@@ -103,7 +103,8 @@ def gauge_state(events: DataFrame, dims: dict[str, tuple[str, DataFrame]],
     labels = list(dims)
     hourly = window.groupBy(F.date_trunc("hour", "created_at").alias("hour"), *id_cols, ACTOR
                             ).agg(F.min("created_at").alias("first_at"))
-    named = attach_names(hourly, dims)
+    # an actor's rows of one label tuple meet in one task: the four periods need no shuffle
+    named = attach_names(hourly, dims).repartition(*labels, ACTOR)
     expanded = named.select("*", F.inline(F.array(*[
         F.struct(F.lit(p).alias("period"), period_start(F.col("hour"), p).alias("period_start"))
         for p in PERIODS])))
