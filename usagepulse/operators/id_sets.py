@@ -18,6 +18,9 @@ SET_FIELDS = (StructField(RANGE, LongType()), StructField("ids", BinaryType()))
 
 
 def with_range(rows: DataFrame) -> DataFrame:
+    """Add the range of each row's id, unless the rows have it."""
+    if RANGE in rows.columns:
+        return rows
     return rows.withColumn(RANGE, F.bitmap_bucket_number("id"))
 
 

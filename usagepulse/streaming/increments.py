@@ -37,33 +37,38 @@ class ReductionKeeper:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.dropDuplicates([*self.keys, "id"]).persist()
+        # dealt out by id range, as the sets of earlier ids are: one shuffle serves every step
+        batch = (with_range(batch).repartition(*self.keys, RANGE)
+                 .dropDuplicates([*self.keys, RANGE, "id"]).persist())
         try:
             new = self.reduction.of(without(batch, self._seen(batch, batch_id), self.keys))
             if batch_id % REWRITE_EVERY == 0:
-                new = self.reduction.merged(new.unionByName(self._parts(spark, batch_id - 1)))
+                new = self.reduction.merged(new.unionByName(self.parts(spark, batch_id - 1)))
             write_changes(new, batch_id, f"{self.folder}/reduction")
             write_changes(id_sets(batch, self.keys), batch_id, f"{self.folder}/ids")
         finally:
             batch.unpersist()
 
-    def current(self, spark: SparkSession, batch_id: int | None = None) -> DataFrame:
-        """The reduction of all rows up to ``batch_id``, by default the newest batch."""
-        if batch_id is None:
-            batch_id = self._stored(spark).agg(F.max(BATCH)).first()[0]
-        return self.reduction.merged(self._parts(spark, -1 if batch_id is None else batch_id))
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The reduction of all rows so far."""
+        return self.reduction.merged(self.parts(spark))
 
     def _stored(self, spark: SparkSession) -> DataFrame:
         schema = self.reduction.of(spark.createDataFrame([], self.rows)).schema
         return read_batches(spark, f"{self.folder}/reduction", schema)
 
-    def _parts(self, spark: SparkSession, batch_id: int) -> DataFrame:
+    def parts(self, spark: SparkSession, batch_id: int | None = None) -> DataFrame:
+        """Stored reductions that add up to that of all rows up to ``batch_id``, by default
+        the newest batch."""
+        if batch_id is None:
+            newest = self._stored(spark).agg(F.max(BATCH)).first()[0]
+            batch_id = -1 if newest is None else newest
         base = max(batch_id, 0) // REWRITE_EVERY * REWRITE_EVERY
         return self._stored(spark).where(F.col(BATCH).between(base, batch_id)).drop(BATCH)
 
     def _seen(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Id sets of earlier batches, in the ranges that this batch touches."""
-        low, high = with_range(batch).agg(F.min(RANGE), F.max(RANGE)).first()
+        low, high = batch.agg(F.min(RANGE), F.max(RANGE)).first()
         schema = StructType([*[self.rows[k] for k in self.keys], *SET_FIELDS])
         return read_batches(batch.sparkSession, f"{self.folder}/ids", schema).where(
             (F.col(BATCH) < batch_id) & F.col(RANGE).between(F.lit(low), F.lit(high))).drop(BATCH)

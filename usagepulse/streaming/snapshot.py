@@ -49,7 +49,8 @@ class SnapshotPublisher:
     def publish(self, spark: SparkSession) -> None:
         from usagepulse.plans.snapshot import reduced_samples
 
-        events, requests = (keeper.current(spark) for keeper in self.keepers.values())
+        # the metrics only sum up and take extremes, so the parts need not be merged first
+        events, requests = (keeper.parts(spark) for keeper in self.keepers.values())
         as_of = events.agg(F.max(F.unix_micros("created_at"))).first()[0]
         if as_of is not None:
             write_snapshot(reduced_samples(spark, events, requests, as_of, self.prefix,
