@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import rows_of_spark
@@ -56,6 +58,34 @@ def test_merge_resumes_with_the_next_batch(spark, sf001):
     assert rows_of_spark(table) == rows_of_spark(requests.distinct())
 
 
+def test_merge_rewrites_a_range_once_for_all_batches(spark, sf001):
+    rows = read_relation(spark, sf001, "historical_events")
+    path = tempfile.mkdtemp(prefix="merge-")
+    # ids of every range are in every batch
+    parts = [(k, rows.where(F.col("id") % 4 == k)) for k in range(4)]
+    written = []
+    table = merge_batches(spark, ((k, part) for k, part in parts if not written.append(
+        os.path.exists(f"{path}/data"))), path, ids_per_bucket=500)
+    assert written == [False] * 4
+    assert rows_of_spark(table) == rows_of_spark(rows.distinct())
+
+
+def test_merge_takes_up_batches_that_a_stopped_run_stored(spark, sf001):
+    rows = read_relation(spark, sf001, "historical_events").distinct()
+    path = tempfile.mkdtemp(prefix="merge-")
+    parts = [(k, rows.where(F.col("id") % 3 == k)) for k in range(3)]
+
+    def stopping():
+        yield from parts[:2]
+        raise RuntimeError
+
+    with pytest.raises(RuntimeError):
+        merge_batches(spark, stopping(), path, ids_per_bucket=500)
+    assert merged_batches(spark, path) == {0, 1}
+    table = merge_batches(spark, parts, path, ids_per_bucket=500)
+    assert rows_of_spark(table) == rows_of_spark(rows)
+
+
 def test_merge_takes_batches_in_any_order(spark, sf001):
     rows = read_relation(spark, sf001, "http_requests").dropDuplicates(["id"])
     path = tempfile.mkdtemp(prefix="merge-")
