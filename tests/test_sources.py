@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import rows_of_spark
 from usagepulse.plans.repository import load_repository_tables
+from usagepulse.sources import merge
 from usagepulse.sources.loader import load_relation
 from usagepulse.sources.merge import merge_batches, merged_batches
 from usagepulse.sources.repository import read_relation
@@ -95,6 +96,16 @@ def test_merge_takes_batches_in_any_order(spark, sf001):
     assert table.count() == rows.count()
 
 
+def test_merge_deals_a_large_range_to_tasks_of_bounded_size(spark, sf001, monkeypatch):
+    rows = read_relation(spark, sf001, "http_requests")
+    path = tempfile.mkdtemp(prefix="merge-")
+    monkeypatch.setattr(merge, "TASK_ROWS", 100, raising=False)
+    table = merge_batches(spark, [(0, rows), (1, rows.where(F.col("id") % 2 == 0))], path)
+    sizes = [r["count"] for r in table.groupBy(F.input_file_name()).count().collect()]
+    assert max(sizes) <= 250
+    assert rows_of_spark(table) == rows_of_spark(rows.distinct())
+
+
 def test_quarantine_is_emptied_when_the_source_is_corrected(spark, sf001):
     root, out = tempfile.mkdtemp(prefix="source-"), tempfile.mkdtemp(prefix="load-")
     rows = read_relation(spark, sf001, "hist_projects")

@@ -27,8 +27,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 BUCKET = "id_bucket"
 BATCH = "id_batch"
 LOG_SCHEMA = StructType([StructField("batch", LongType())])
-# Tasks among which the ids of one range are dealt.
-PARTS = 8
+# Rows that one task of the merge sorts, about: few enough to be sorted in memory.
+TASK_ROWS = 250_000
 
 
 def _bucket(ids_per_bucket: int):
@@ -89,8 +89,8 @@ def _apply(spark: SparkSession, numbers: set[int], schema: StructType, path: str
     rows = touched_rows(_stored(spark, path, schema), incoming).unionByName(incoming)
     rank = F.struct(BATCH, F.xxhash64(*columns).alias("_h"))
     others = [c for c in [*columns, BATCH] if c != "id"]
-    part = F.pmod(F.xxhash64("id"), F.lit(PARTS)).alias("_part")
-    merged = (rows.select("*", part).repartition(BUCKET, "_part").groupBy(BUCKET, "_part", "id")
+    tasks = rows.count() // TASK_ROWS + 1
+    merged = (rows.repartitionByRange(tasks, "id").groupBy(BUCKET, "id")
               .agg(F.max_by(F.struct(*others), rank).alias("_row"))
               .select("id", *[F.col(f"_row.{c}").alias(c) for c in others], BUCKET)
               .select(*columns, BATCH, BUCKET))
