@@ -26,6 +26,8 @@ from usagepulse.operators.sessions import SESSION, session_user_counts
 
 # Parts to which rows without a join key are dealt.
 NULL_PARTS = 1024
+# A session of more requests than this is dealt to several parts.
+SESSION_ROWS = 100_000
 
 # Request actions that load a view.  Compared exactly: other spellings such
 # as 'Show' or 'show ' are different actions.
@@ -153,6 +155,26 @@ def label_sheets(per_sheet: DataFrame, catalog: DataFrame, key_names: Sequence[s
     return merge_wide(labelled, [*key_names, "project", "workbook", "view"], bounds)
 
 
+def distinct_by_session(requests: DataFrame, large: DataFrame) -> DataFrame:
+    """One row per request id, dealt out by session and ``_part`` in a single shuffle.
+
+    ``large`` gives the sessions to split (``_large``) and into how many ``_parts``;
+    rows without a session are split as well.  Copies of a request share its session;
+    where they do not, those of one session are kept.
+    """
+    session = F.xxhash64(SESSION)
+    moved = (requests.groupBy("id").agg(F.min(session).alias("_kept"), F.max(session).alias("_max"))
+             .where(F.col("_kept") != F.col("_max")).select(F.col("id").alias("_id"), "_kept"))
+    # both are empty or small: ids on which copies disagree, and very long sessions
+    rows = (requests.join(F.broadcast(moved), F.col("id").eqNullSafe(F.col("_id")), "left")
+            .where(F.col("_kept").isNull() | (session == F.col("_kept")))
+            .join(F.broadcast(large), F.col(SESSION) == F.col("_large"), "left"))
+    parts = F.when(F.col(SESSION).isNull(), F.lit(NULL_PARTS)).otherwise(
+        F.coalesce(F.col("_parts"), F.lit(1)))
+    return (rows.select(*requests.columns, F.pmod(F.xxhash64("id"), parts).alias("_part"))
+            .repartition(SESSION, "_part").dropDuplicates([SESSION, "_part", "id"]))
+
+
 def enriched_requests(requests: DataFrame, users: DataFrame, views: DataFrame,
                       workbooks: DataFrame, fanout: bool = True) -> DataFrame:
     """The wide request dataset, one row per request, session user and catalog match.
@@ -160,11 +182,13 @@ def enriched_requests(requests: DataFrame, users: DataFrame, views: DataFrame,
     With ``fanout`` the user columns come from every known user of the
     request's session; without it from the request's own user.
     """
-    reqs = requests.dropDuplicates(["id"])
     catalog = content_catalog(views, workbooks)
-    bounds = (requests.where(F.col(SESSION).isNotNull()).groupBy(SESSION).agg(
-        F.max("completed_at").alias("_http_requests_max_completed_at"),
-        F.min("created_at").alias("_http_requests_min_created_at")))
+    bounds = (requests.where(F.col(SESSION).isNotNull()).groupBy(F.col(SESSION).alias("_b_session"))
+              .agg(F.max("completed_at").alias("_http_requests_max_completed_at"),
+                   F.min("created_at").alias("_http_requests_min_created_at"),
+                   (F.floor(F.count("*") / SESSION_ROWS) + 1).alias("_parts")))
+    reqs = distinct_by_session(requests, bounds.where("_parts > 1").select(
+        F.col("_b_session").alias("_large"), "_parts"))
     user_cols = users.select(
         F.col("id").alias("_users_id"), F.col("name").alias("_users_name"),
         F.col("login_at").alias("_users_login_at"),
@@ -172,7 +196,7 @@ def enriched_requests(requests: DataFrame, users: DataFrame, views: DataFrame,
         F.col("system_user_id").alias("_users_system_user_id"),
         F.col("domain_name").alias("_users_domain_name"),
         F.col("domain_short_name").alias("_users_domain_short_name"))
-    bounds = bounds.withColumnRenamed(SESSION, "_b_session")
+    per_session = bounds
     if fanout:
         # Per session: its bounds and one row per known user, joined on the
         # small per-session side first so the wide request rows are shuffled
@@ -185,12 +209,13 @@ def enriched_requests(requests: DataFrame, users: DataFrame, views: DataFrame,
         per_session = bounds.join(session_people,
                                   bounds["_b_session"] == session_people["_su_session"], "left"
                                   ).drop("_su_session")
-        with_bounds = left_join_non_null(reqs, per_session, SESSION, "_b_session"
-                                         ).drop("_b_session")
-    else:
-        with_users = left_join_non_null(reqs, user_cols, "user_id", "_users_id")
-        with_bounds = left_join_non_null(with_users, bounds, SESSION, "_b_session"
-                                         ).drop("_b_session")
+    per_part = per_session.withColumn(
+        "_b_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1))).drop("_parts")
+    with_bounds = reqs.join(per_part, (F.col(SESSION) == F.col("_b_session"))
+                            & (F.col("_part") == F.col("_b_part")), "left"
+                            ).drop("_b_session", "_b_part", "_part")
+    if not fanout:
+        with_bounds = left_join_non_null(with_bounds, user_cols, "user_id", "_users_id")
     cat = catalog.select(
         F.col("view_url").alias("_views_view_url"), F.col("view_id").alias("_views_id"),
         F.col("view_name").alias("_views_name"), F.col("view_created_at").alias("_views_created_at"),
