@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.extracts import make_extract
+from usagepulse.operators.histogram import histogram_rows
 from usagepulse.operators.history import DAY_US, day_end, first_day_at
-from usagepulse.plans.backfill import EPOCH, metrics_history_backfill
+from usagepulse.operators.samples import histogram_samples, wide_histogram_samples
+from usagepulse.plans.backfill import EPOCH, history_samples, metrics_history_backfill
 from usagepulse.plans.snapshot import snapshot_samples
 from usagepulse.sources.repository import read_relation, relation_path
 
@@ -89,6 +91,28 @@ def test_a_rerun_replaces_only_its_days(spark, sessions_of_days, tmp_path):
     assert again.count() == len(whole)
 
 
+def test_samples_of_wide_histograms_equal_those_of_their_rows(spark):
+    rows = [("p\"q", None, 0, 1, 1, 400_000), (None, "z\\", 2, 2, 3, 70_000_000), (None, None, 0, 0, 0, 0)]
+    for bounds in ((0.5, 60), (1, 2.25)):
+        wide = spark.createDataFrame(
+            rows, "area string, zone string, _b0 long, _b1 long, obs_count long, obs_sum_us long"
+        ).withColumn("_b2", F.col("obs_count"))
+        ts = F.timestamp_micros(F.lit(0))
+        want = histogram_samples(histogram_rows(wide, ["area", "zone"], bounds), "m", ["area", "zone"], ts)
+        got = wide_histogram_samples(wide, "m", ["area", "zone"], bounds, ts)
+        assert got.columns == want.columns
+        by_series = lambda df: sorted((r.series, r.metric, r.kind, sorted(r.labels.items(), key=str),
+                                       r.value, r.snapshot_ts) for r in df.collect())
+        assert by_series(got) == by_series(want)
+
+
+def test_values_are_brought_together_by_day_before_they_are_samples(spark, sessions_of_days):
+    plan = history_samples(spark, sessions_of_days, 20_542, 20_548
+                           )._jdf.queryExecution().optimizedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "RepartitionByExpression [day" in line]
+    assert len(shuffles) == 3
+
+
 def test_first_day_at_a_clock(spark):
     steps = [(3, 10), (4, 20), (9, 21), (12, 40)]
     moments = spark.range(0, 45)

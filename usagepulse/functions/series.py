@@ -50,17 +50,22 @@ def series_from_map(metric: Column, labels: Column, last_name: str | None = None
         F.concat(metric, F.lit("{"), F.array_join(pairs, ","), F.lit("}")))
 
 
+def label_pairs(labels: dict[str, Column]) -> Column:
+    """``name="value"`` of every label that is not NULL, sorted by name, comma-joined."""
+    return F.concat_ws(",", *[F.when(labels[name].isNotNull(), F.concat(
+        F.lit(f'{name}="'), escape_label_value(labels[name].cast("string")), F.lit('"')))
+        for name in sorted(labels)])
+
+
+def series_of_pairs(metric: Column, pairs: Column) -> Column:
+    return F.when(pairs == F.lit(""), metric).otherwise(
+        F.concat(metric, F.lit("{"), pairs, F.lit("}")))
+
+
 def series_key(metric: Column, labels: dict[str, Column]) -> Column:
     """Series key from a metric column and named label columns.
 
     The label names are known here, so they are sorted once in Python and
     the key is a flat ``concat_ws``; a NULL label is left out.
     """
-    if not labels:
-        return metric
-    pairs = [F.when(labels[name].isNotNull(), F.concat(
-        F.lit(f'{name}="'), escape_label_value(labels[name].cast("string")), F.lit('"')))
-        for name in sorted(labels)]
-    body = F.concat_ws(",", *pairs)
-    return F.when(body == F.lit(""), metric).otherwise(
-        F.concat(metric, F.lit("{"), body, F.lit("}")))
+    return series_of_pairs(metric, label_pairs(labels)) if labels else metric

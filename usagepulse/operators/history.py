@@ -34,6 +34,8 @@ from usagepulse.operators.sessions import SESSION, with_session
 
 DAY = "day"
 DAY_US = 86_400_000_000
+# A series of a day has up to 16 samples; a task sorts those of its series in memory.
+SERIES_PER_TASK = 25_000
 
 
 def day_of(ts: Column) -> Column:
@@ -61,6 +63,16 @@ def values_by_day(changes: DataFrame, keys: Sequence[str], values: Sequence[str]
         *keys, F.explode(F.sequence("_from", "_to")).alias(DAY), *values)
 
 
+def dealt_by_day(rows: DataFrame, labels: Sequence[str], days: int, series: int) -> DataFrame:
+    """Rows of one day together, in parts of about ``SERIES_PER_TASK`` series.
+
+    ``series`` is about how many a day has.
+    """
+    parts = series // SERIES_PER_TASK + 1
+    return rows.repartition(days * series // SERIES_PER_TASK + 1, DAY,
+                            F.pmod(F.xxhash64(*labels), F.lit(parts)))
+
+
 def _always(changes: DataFrame, first: int, keys: dict[str, Sequence] | None = None) -> DataFrame:
     """Add a change of 0 on day ``first``, so that a series exists from then on."""
     names = [c for c in changes.columns if c != DAY and c not in (keys or {})]
@@ -102,6 +114,8 @@ def users_by_day(events: DataFrame, dims: dict[str, tuple[str, DataFrame]], firs
     daily = events.select(day_of(F.col("created_at")).alias(DAY), last_hour,
                           *[id_col for id_col, _ in dims.values()], ACTOR).distinct()
     named = attach_names(daily, dims) if dims else daily.where(F.col(ACTOR).isNotNull())
+    # an actor's days are brought together once, before they are repeated per period
+    named = named.repartition(*labels, ACTOR)
     date = F.date_from_unix_date(DAY)
     # first and last day on which an event counts towards the period's gauge
     spans = {"month": (F.trunc(date, "month"), F.last_day(date)),

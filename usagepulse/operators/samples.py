@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from usagepulse.functions.formatting import format_bound
-from usagepulse.functions.series import label_map, series_key
+from usagepulse.functions.series import label_map, label_pairs, series_key, series_of_pairs
+from usagepulse.operators.histogram import bucket_columns
 
 SAMPLE_COLUMNS = ("metric", "kind", "labels", "series", "value", "snapshot_ts")
 KINDS = ("gauge", "counter", "histogram")
@@ -54,6 +55,36 @@ def histogram_samples(rows: DataFrame, metric: str, label_cols: Sequence[str],
     return buckets.unionByName(sums).unionByName(counts)
 
 
+def wide_histogram_samples(wide: DataFrame, metric: str, label_cols: Sequence[str],
+                           bounds: Sequence[float], snapshot_ts: Column) -> DataFrame:
+    """The samples of ``histogram_samples``, made from wide histograms in one pass.
+
+    The labels' part of the series keys is worked out once per histogram, not per sample.
+    """
+    def entry(part: str, le: Column, value: Column) -> Column:
+        return F.struct(F.lit(f"{metric}_{part}").alias("metric"), le.alias("le"),
+                        value.cast("double").alias("value"))
+
+    plain = {name: F.col(name) for name in label_cols}
+    none = F.lit(None).cast("string")
+    entries = [*[entry("bucket", format_bound(F.lit(float(b))), F.col(c))
+                 for b, c in zip([*bounds, float("inf")], bucket_columns(bounds))],
+               entry("sum", none, F.col("obs_sum_us").cast("double") / F.lit(1_000_000.0)),
+               entry("count", none, F.col("obs_count"))]
+    # pairs are sorted by label name
+    before, after = (F.nullif(label_pairs({n: c for n, c in plain.items() if (n < "le") == first}),
+                              F.lit("")) for first in (True, False))
+    rows = wide.select(*label_cols, snapshot_ts.alias("snapshot_ts"), before.alias("_before"),
+                       after.alias("_after"), F.array(*entries).alias("_entries")).select(
+        *label_cols, "snapshot_ts", "_before", "_after", F.inline("_entries"))
+    le = F.col("le")
+    pairs = F.concat_ws(",", "_before", F.concat(F.lit('le="'), le, F.lit('"')), "_after")
+    return rows.select(
+        "metric", F.lit("histogram").alias("kind"),
+        F.when(le.isNull(), label_map(plain)).otherwise(label_map({**plain, "le": le})).alias("labels"),
+        series_of_pairs(F.col("metric"), pairs).alias("series"), "value", "snapshot_ts")
+
+
 def union_samples(parts: Sequence[DataFrame]) -> DataFrame:
     out = parts[0]
     for part in parts[1:]:

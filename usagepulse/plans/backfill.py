@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagepulse.operators import history as H
-from usagepulse.operators.histogram import (RESPONSE_TIME_BOUNDS, SESSION_DURATION_BOUNDS,
-                                            histogram_rows)
+from usagepulse.operators.histogram import RESPONSE_TIME_BOUNDS, SESSION_DURATION_BOUNDS
 from usagepulse.operators.labels import LABELS, hist_dims
 from usagepulse.operators.requests import content_catalog
-from usagepulse.operators.samples import histogram_samples, union_samples, value_samples
+from usagepulse.operators.samples import union_samples, value_samples, wide_histogram_samples
 from usagepulse.plans.common import events, requests, table, time_range
 from usagepulse.session import run_folder
 from usagepulse.sinks.snapshots import read_snapshots, write_snapshot
@@ -32,23 +31,30 @@ def history_samples(spark: SparkSession, root: str, first: int, last: int, prefi
     catalog = content_catalog(table(spark, root, "content_views"),
                               table(spark, root, "content_workbooks"))
     ts = H.day_end(F.col(H.DAY))
+    views = max(table(spark, root, name).count() for name in ("hist_views", "content_views"))
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return H.dealt_by_day(rows, LABELS, last - first + 1, views)
+
     server_hits, hits = H.hits_by_day(ev, dims, first, last)
-    latency = histogram_rows(
-        H.response_time_by_day(reqs, table(spark, root, "server_users"), catalog, first, last),
-        [H.DAY, *LABELS], RESPONSE_TIME_BOUNDS)
-    durations = histogram_rows(H.session_durations_by_day(reqs, first, last), [H.DAY],
-                               SESSION_DURATION_BOUNDS)
-    values = [
-        ("server_users_count", "gauge", ["period"], H.users_by_day(ev, {}, first, last)),
-        ("users_count", "gauge", ["period", *LABELS], H.users_by_day(ev, dims, first, last)),
-        ("server_hits_total", "counter", [], server_hits),
-        ("server_sessions_total", "counter", [], H.session_requests_by_day(reqs, first, last)),
-        ("hits_total", "counter", LABELS, hits)]
+    latency = H.response_time_by_day(reqs, table(spark, root, "server_users"), catalog, first, last)
+    durations = H.session_durations_by_day(reqs, first, last)
+    server = union_samples([
+        value_samples(H.users_by_day(ev, {}, first, last), prefix + "server_users_count", "gauge",
+                      ["period"], "value", ts),
+        value_samples(server_hits, prefix + "server_hits_total", "counter", [], "value", ts),
+        value_samples(H.session_requests_by_day(reqs, first, last),
+                      prefix + "server_sessions_total", "counter", [], "value", ts),
+        wide_histogram_samples(durations, prefix + "session_duration_seconds", [],
+                               SESSION_DURATION_BOUNDS, ts)])
+    # a day's values are brought together before they become samples, which are many times larger
     return union_samples([
-        *[value_samples(df, prefix + name, kind, labels, "value", ts)
-          for name, kind, labels, df in values],
-        histogram_samples(latency, prefix + "response_time_seconds", LABELS, ts),
-        histogram_samples(durations, prefix + "session_duration_seconds", [], ts)])
+        server.repartition("snapshot_ts"),
+        value_samples(dealt(H.users_by_day(ev, dims, first, last)), prefix + "users_count", "gauge",
+                      ["period", *LABELS], "value", ts),
+        value_samples(dealt(hits), prefix + "hits_total", "counter", LABELS, "value", ts),
+        wide_histogram_samples(dealt(latency), prefix + "response_time_seconds", LABELS,
+                               RESPONSE_TIME_BOUNDS, ts)])
 
 
 def metrics_history_backfill(spark: SparkSession, root: str, from_day: dt.date | None = None,
@@ -67,8 +73,6 @@ def metrics_history_backfill(spark: SparkSession, root: str, from_day: dt.date |
     first = min(times) // H.DAY_US if from_day is None else (from_day - EPOCH).days
     last = max(times) // H.DAY_US if to_day is None else (to_day - EPOCH).days
     path = output or f"{run_folder(spark, 'metrics_history_backfill')}/samples"
-    samples = history_samples(spark, root, first, last, prefix)
-    # few files per day, however many tasks hold samples of it
-    write_snapshot(samples.hint("rebalance", F.col("snapshot_ts")), path)
+    write_snapshot(history_samples(spark, root, first, last, prefix), path)
     return read_snapshots(spark, path).where(F.col("snapshot_ts").between(
         H.day_end(F.lit(first)), H.day_end(F.lit(last))))
